@@ -97,7 +97,16 @@ def sum_money(c, cond: Column | None = None) -> Column:
 
 def mean_money(c, digits: int = 2, cond: Column | None = None) -> Column:
     """Exact mean of a two-decimal amount rounded half away from zero to
-    ``digits`` (>= 2) places; NULL when no row qualifies."""
+    ``digits`` places; NULL when no row qualifies."""
     v = cents(c) if cond is None else F.when(cond, cents(c))
-    scale = 10 ** (digits - 2)
-    return half_up_div(F.sum(v) * scale, F.count(v)) / float(10 ** digits)
+    if digits >= 2:
+        q = half_up_div(F.sum(v) * 10 ** (digits - 2), F.count(v))
+    else:
+        q = half_up_div(F.sum(v), F.count(v) * 10 ** (2 - digits))
+    return q / float(10 ** digits)
+
+
+def ratio_round(num, den, digits: int, scale: int = 1) -> Column:
+    """``scale * num / den`` for integers, rounded half away from zero to
+    ``digits`` places exactly; NULL when ``den`` is 0."""
+    return half_up_div(col(num).cast("long") * (scale * 10 ** digits), col(den)) / float(10 ** digits)

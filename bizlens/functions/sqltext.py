@@ -20,7 +20,16 @@ def pct(num: str, den: str, digits: int) -> str:
 
 def mean_money(c: str, digits: int = 2, cond: str | None = None) -> str:
     v = cents(c) if cond is None else f"CASE WHEN {cond} THEN {cents(c)} END"
-    return f"({half_up_div(f'sum({v}) * {10 ** (digits - 2)}', f'count({v})')} / {float(10 ** digits)})"
+    if digits >= 2:
+        q = half_up_div(f"sum({v}) * {10 ** (digits - 2)}", f"count({v})")
+    else:
+        q = half_up_div(f"sum({v})", f"count({v}) * {10 ** (2 - digits)}")
+    return f"({q} / {float(10 ** digits)})"
+
+
+def ratio_round(num: str, den: str, digits: int, scale: int = 1) -> str:
+    """round(scale * num / den, digits) for integers, exact."""
+    return f"({half_up_div(f'({num}) * {scale * 10 ** digits}', den)} / {float(10 ** digits)})"
 
 
 def sum_money(c: str, cond: str | None = None) -> str:
