@@ -343,9 +343,20 @@ def detect_structuring(txns: DataFrame, lo: float = 9000, hi: float = 10000, day
     summed per (customer, start): a distributed aggregate with no
     per-customer window, so one very active customer cannot stall a task.
     """
+    return structuring_from_daily(qualifying_daily(txns, lo, hi, channels), days, min_count)
+
+
+def qualifying_daily(txns: DataFrame, lo: float = 9000, hi: float = 10000,
+                     channels=("Cash", "Wire")) -> DataFrame:
+    """Qualifying rows reduced to (Customer_ID, Date): count ``n`` and
+    amount in cents ``c``."""
     q = txns.filter(F.col("Channel").isin(*channels) & (F.col("Amount") >= lo) & (F.col("Amount") < hi))
-    daily = q.groupBy("Customer_ID", "Date").agg(
+    return q.groupBy("Customer_ID", "Date").agg(
         F.count(F.lit(1)).alias("n"), F.sum(cents("Amount")).alias("c"))
+
+
+def structuring_from_daily(daily: DataFrame, days: int = 7, min_count: int = 4) -> DataFrame:
+    """Detections from per-(customer, day) qualifying counts and cents."""
     spread = (daily.select("Customer_ID", "n", "c",
                            F.explode(F.sequence(F.lit(0), F.lit(days - 1))).alias("k"),
                            F.col("Date").alias("d"))
