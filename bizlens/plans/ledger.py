@@ -146,3 +146,39 @@ SELECT customers, {sq.ratio_round("neg", "customers", 1, 100)} AS negative_open_
        {sq.ratio_round("p2n", "customers", 1, 100)} AS pos_to_neg_pct
 FROM a
 """
+
+
+# --------------------------------------------------------------------------
+OPEN_END = "9999-12-31"
+
+
+def node_allocation(nodes: DataFrame, regions: DataFrame) -> DataFrame:
+    """Distinct nodes overall and per region, and distinct customers
+    allocated per region, as (scope, region_name, nodes, customers)."""
+    j = nodes.join(regions, "region_id", "left")
+    overall = j.agg(F.count_distinct("region_id", "node_id").alias("nodes"),
+                    F.count_distinct("customer_id").alias("customers")) \
+        .select(F.lit("overall").alias("scope"), F.lit("ALL").alias("region_name"), "nodes", "customers")
+    per = j.groupBy("region_name").agg(F.count_distinct("node_id").alias("nodes"),
+                                       F.count_distinct("customer_id").alias("customers")) \
+        .select(F.lit("region").alias("scope"), "region_name", "nodes", "customers")
+    return overall.unionByName(per)
+
+
+def reallocation_days(nodes: DataFrame, regions: DataFrame) -> DataFrame:
+    """Days customers stay on a node before reallocation: open-ended and
+    duplicate intervals dropped, days summed per customer and node; the mean
+    overall and the median, 80th and 95th percentiles per region."""
+    closed = (nodes.filter(F.col("end_date").isNotNull() & (F.col("end_date") != F.lit(OPEN_END).cast("date")))
+              .dropDuplicates(["customer_id", "region_id", "node_id", "start_date", "end_date"]))
+    stays = closed.groupBy("customer_id", "region_id", "node_id").agg(
+        F.sum(F.datediff("end_date", "start_date")).alias("days"))
+    j = stays.join(regions, "region_id", "left")
+    per = j.groupBy("region_name").agg(
+        F.count(F.lit(1)).alias("stays"), F.round(F.avg("days"), 2).alias("mean_days"),
+        F.percentile("days", [0.5, 0.8, 0.95]).alias("q"))
+    overall = j.agg(F.count(F.lit(1)).alias("stays"), F.round(F.avg("days"), 2).alias("mean_days"),
+                    F.percentile("days", [0.5, 0.8, 0.95]).alias("q")).select(F.lit("ALL").alias("region_name"), "*")
+    return per.unionByName(overall).select("region_name", "stays", "mean_days",
+                                           F.col("q")[0].alias("median_days"), F.col("q")[1].alias("p80_days"),
+                                           F.col("q")[2].alias("p95_days"))
