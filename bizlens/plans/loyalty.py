@@ -77,12 +77,14 @@ def around_join(sales: DataFrame, menu: DataFrame, members: DataFrame) -> DataFr
 
 
 def points(sales: DataFrame, menu: DataFrame, members: DataFrame, promo_product=None,
-           promo_days: int = 7, include_pre_join: bool = True) -> DataFrame:
+           promo_days: int = 7, include_pre_join: bool = True, until=None) -> DataFrame:
     """Ten points per unit spent, doubled for ``promo_product`` and doubled
     for everything in the first ``promo_days`` days of membership; the
     bonuses do not stack.  ``include_pre_join=False`` drops purchases made
-    before joining."""
+    before joining; ``until`` drops purchases after that date."""
     s = priced(sales, menu).join(members, "customer_id", "left")
+    if until is not None:
+        s = s.filter(F.col("order_date") <= F.lit(until))
     in_promo = (F.col("order_date") >= F.col("join_date")) & (
         F.col("order_date") < F.date_add("join_date", promo_days))
     mult = F.when(F.coalesce(in_promo, F.lit(False)), 2).otherwise(1)
