@@ -50,6 +50,12 @@ def discount_vs_revenue(sales: DataFrame, top: int = 5) -> DataFrame:
     products ranked."""
     g = sales.groupBy("product").agg(rnd(F.avg("discount_pct"), 2).alias("avg_discount_pct"),
                                      rnd(F.sum("revenue"), 2).alias("revenue"))
-    w = Window.orderBy(F.col("avg_discount_pct").desc(), "product")
-    return g.withColumn("discount_rank", F.row_number().over(w)).withColumn(
-        "most_discounted", F.col("discount_rank") <= top)
+    # rank from cumulative counts of the distinct rounded discounts (a
+    # small set), joined back: no window holds every product
+    vals = g.groupBy("avg_discount_pct").agg(F.count(F.lit(1)).alias("_n"))
+    w = Window.orderBy(F.col("avg_discount_pct").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    ranks = vals.select("avg_discount_pct", (F.coalesce(F.sum("_n").over(w), F.lit(0)) + 1).cast("int")
+                        .alias("discount_rank"))
+    return g.join(ranks, "avg_discount_pct").select(
+        "product", "avg_discount_pct", "revenue", "discount_rank",
+        (F.col("discount_rank") <= top).alias("most_discounted"))
