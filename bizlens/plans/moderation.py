@@ -113,3 +113,27 @@ def surge_alerts(df: DataFrame, surge: float = 1.10, days: int = 7) -> DataFrame
     return out.select("Date", "volume", rnd("trailing_avg", 2).alias("trailing_avg"), "surge", "status",
                       F.coalesce(warn_run, F.lit(False)).alias("second_warning_day")) \
         .filter(F.col("surge") | F.col("second_warning_day"))
+
+
+def weekly_rollup(df: DataFrame) -> DataFrame:
+    """Per Sunday-start week: total volume, days, and the unweighted mean of
+    the daily compliance figures beside the pooled compliance."""
+    d = daily_mis(df)
+    return d.groupBy(F.year("Date").alias("year"), "week_no").agg(
+        F.min("Date").alias("first_day"), F.count(F.lit(1)).alias("days"), F.sum("volume").alias("volume"),
+        rnd(F.avg("compliance_pct"), 2).alias("mean_daily_compliance_pct"),
+        rnd(compliance(F.sum("breaches"), F.sum("volume")), 2).alias("pooled_compliance_pct"))
+
+
+def moderation_kpis(df: DataFrame) -> DataFrame:
+    """Six headline figures in one row: volume, pooled compliance, error
+    rate, escalations, moderators and mean review seconds (weighted by
+    volume)."""
+    vol = F.sum("Videos_Reviewed")
+    return df.agg(
+        vol.alias("volume"),
+        rnd(compliance(F.sum("SLA_Breaches"), vol), 2).alias("compliance_pct"),
+        rnd(F.try_divide((F.sum("False_Positives") + F.sum("False_Negatives")) * 100.0, vol), 2).alias("error_rate_pct"),
+        F.sum("Escalations").alias("escalations"), F.count_distinct("Moderator_ID").alias("moderators"),
+        rnd(F.try_divide(F.sum(F.col("Avg_Review_Time_Sec") * F.col("Videos_Reviewed")), vol), 2)
+        .alias("avg_review_sec"))
