@@ -14,7 +14,7 @@ D = dt.date
 
 
 @pytest.fixture(scope="module")
-def diner(spark):
+def restaurant(spark):
     # the small restaurant example: three customers, three dishes, two members
     sales = [("A", D(2021, 1, 1), 1), ("A", D(2021, 1, 1), 2), ("A", D(2021, 1, 7), 2), ("A", D(2021, 1, 10), 3),
              ("A", D(2021, 1, 11), 3), ("A", D(2021, 1, 11), 3), ("B", D(2021, 1, 1), 2), ("B", D(2021, 1, 2), 2),
@@ -31,23 +31,23 @@ def as_dict(df, k, v):
     return {r[k]: r[v] for r in df.collect()}
 
 
-def test_diner_spend_and_visits(diner):
-    s, m, _ = diner
+def test_restaurant_spend_and_visits(restaurant):
+    s, m, _ = restaurant
     got = loyalty.customer_spend(s, m).collect()
     assert {r.customer_id: (r.total_spend, r.visit_days) for r in got} == \
         {"A": (76.0, 4), "B": (74.0, 6), "C": (36.0, 2)}
 
 
-def test_diner_points(diner):
-    s, m, mem = diner
+def test_restaurant_points(restaurant):
+    s, m, mem = restaurant
     assert as_dict(loyalty.points(s, m, mem, promo_product=1, promo_days=0), "customer_id", "points") == \
         {"A": 860.0, "B": 940.0, "C": 360.0}
     promo = loyalty.points(s, m, mem, promo_product=1, include_pre_join=False, until=D(2021, 1, 31))
     assert as_dict(promo, "customer_id", "points") == {"A": 1020.0, "B": 320.0}
 
 
-def test_diner_first_items_and_ranking(diner):
-    s, m, mem = diner
+def test_restaurant_first_items_and_ranking(restaurant):
+    s, m, mem = restaurant
     first = {(r.customer_id, r.product_name) for r in loyalty.first_items(s, m).collect()}
     assert first == {("A", "sushi"), ("A", "curry"), ("B", "curry"), ("C", "ramen")}
     r = loyalty.member_ranking(s, m, mem).filter("customer_id = 'A'").orderBy("order_date", "product_name").collect()
