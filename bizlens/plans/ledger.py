@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from bizlens.functions import count_when, norm_lower, ratio_round
 from bizlens.functions import sqltext as sq
 from bizlens.operators.basics import with_scalars
+from bizlens.operators.quantiles import exact_quantiles, null_safe_join
 from bizlens.sources import read_table
 
 
@@ -174,11 +175,11 @@ def reallocation_days(nodes: DataFrame, regions: DataFrame) -> DataFrame:
     stays = closed.groupBy("customer_id", "region_id", "node_id").agg(
         F.sum(F.datediff("end_date", "start_date")).alias("days"))
     j = stays.join(regions, "region_id", "left")
-    per = j.groupBy("region_name").agg(
-        F.count(F.lit(1)).alias("stays"), F.round(F.avg("days"), 2).alias("mean_days"),
-        F.percentile("days", [0.5, 0.8, 0.95]).alias("q"))
-    overall = j.agg(F.count(F.lit(1)).alias("stays"), F.round(F.avg("days"), 2).alias("mean_days"),
-                    F.percentile("days", [0.5, 0.8, 0.95]).alias("q")).select(F.lit("ALL").alias("region_name"), "*")
-    return per.unionByName(overall).select("region_name", "stays", "mean_days",
-                                           F.col("q")[0].alias("median_days"), F.col("q")[1].alias("p80_days"),
-                                           F.col("q")[2].alias("p95_days"))
+    ps = [0.5, 0.8, 0.95]
+    per = null_safe_join(j.groupBy("region_name").agg(F.count(F.lit(1)).alias("stays"),
+                                                      F.round(F.avg("days"), 2).alias("mean_days")),
+                         exact_quantiles(j, "days", ps, by=["region_name"]), ["region_name"], "left")
+    overall = j.agg(F.count(F.lit(1)).alias("stays"), F.round(F.avg("days"), 2).alias("mean_days")) \
+        .crossJoin(exact_quantiles(j, "days", ps)).select(F.lit("ALL").alias("region_name"), "*")
+    return per.unionByName(overall).select("region_name", "stays", "mean_days", F.col("q0").alias("median_days"),
+                                           F.col("q1").alias("p80_days"), F.col("q2").alias("p95_days"))

@@ -5,8 +5,8 @@ industry, job_role, experience_years int, education, base_salary_lpa,
 bonus_lpa, total_ctc_lpa (doubles, lakh per annum), remote_work.
 
 Group statistics are single grouped aggregates; exact medians and
-percentiles use Spark's ``percentile`` per group, whose buffer per group
-holds that group's distinct values (groups here are role x city cells).
+percentiles are selected in two passes per group (``exact_quantiles``), so
+no group's values are buffered whole.
 Ranks and shares run over the aggregated rows, never over employees.
 """
 
@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from bizlens.functions import rnd
+from bizlens.operators.quantiles import exact_quantiles, null_safe_join
 
 EXPERIENCE_BANDS = [(0, 0, "0"), (1, 2, "1-2"), (3, 5, "3-5"), (6, 10, "6-10"), (11, 15, "11-15")]
 
@@ -59,13 +60,13 @@ def pay_distribution(salaries: DataFrame, by: list[str] | None = None) -> DataFr
     by = by or ["city", "job_role"]
     g = salaries.groupBy(*by).agg(
         F.count(F.lit(1)).alias("n"), F.avg("total_ctc_lpa").alias("mean"),
-        F.stddev_samp("total_ctc_lpa").alias("std"),
-        F.percentile("total_ctc_lpa", [0.25, 0.5, 0.75, 0.9]).alias("q"))
+        F.stddev_samp("total_ctc_lpa").alias("std"))
+    q = exact_quantiles(salaries, "total_ctc_lpa", [0.25, 0.5, 0.75, 0.9], by=by)
     w = Window.orderBy(F.col("mean").desc())
-    out = g.select(*by, "n", rnd("mean", 2).alias("mean"), rnd(F.col("q")[1], 2).alias("median"),
-                   rnd("std", 2).alias("std"), rnd(F.col("q")[0], 2).alias("p25"),
-                   rnd(F.col("q")[2], 2).alias("p75"), rnd(F.col("q")[3], 2).alias("p90"),
-                   F.rank().over(w).alias("mean_rank"))
+    out = null_safe_join(g, q, by, "left").select(
+        *by, "n", rnd("mean", 2).alias("mean"), rnd("q1", 2).alias("median"), rnd("std", 2).alias("std"),
+        rnd("q0", 2).alias("p25"), rnd("q2", 2).alias("p75"), rnd("q3", 2).alias("p90"),
+        F.rank().over(w).alias("mean_rank"))
     city = salaries.groupBy("city").agg(F.avg("total_ctc_lpa").alias("cm"))
     ext = city.agg(F.max("cm").alias("hi"), F.min("cm").alias("lo"))
     flags = city.crossJoin(ext).select("city", (F.col("cm") == F.col("hi")).alias("highest_city"),
