@@ -57,7 +57,6 @@ def arm_statistics(exposures: DataFrame, keys: list[str]) -> DataFrame:
     e = (exposures.withColumn("arm", norm_lower("variant"))
          .filter(F.col("arm").isin("control", "treatment")))
     per_arm = e.groupBy(*keys, "arm").agg(
-        F.min("experiment_name").alias("name"),
         F.count(F.lit(1)).alias("n"),
         F.sum("converted").cast("long").alias("conv"),
         F.sum("clicked").cast("long").alias("clk"),
@@ -66,10 +65,14 @@ def arm_statistics(exposures: DataFrame, keys: list[str]) -> DataFrame:
         F.var_samp("revenue").alias("rev_var"),
         mean_money("revenue", 4).alias("rev_avg4"))
     stats = ["n", "conv", "clk", "rev_n", "rev_mean", "rev_var", "rev_avg4"]
-    aggs = [F.min("name").alias("experiment_name")]
+    aggs = []
     for arm, p in (("control", "c_"), ("treatment", "t_")):
         aggs += [F.max(F.when(F.col("arm") == arm, F.col(s))).alias(p + s) for s in stats]
     out = per_arm.groupBy(*keys).agg(*aggs)
+    # the name is the smallest over all of the experiment's rows, whatever
+    # their variant spelling
+    names = exposures.groupBy(*keys).agg(F.min("experiment_name").alias("experiment_name"))
+    out = out.join(names, keys, "left")
     return out.fillna(0, subset=["c_n", "t_n", "c_conv", "t_conv", "c_clk", "t_clk",
                                  "c_rev_n", "t_rev_n"])
 
