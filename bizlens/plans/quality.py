@@ -312,7 +312,8 @@ n AS (SELECT (SELECT count(*) FROM dq_transactions) AS raw_n, (SELECT count(*) F
              (SELECT count(*) FROM clean WHERE Channel IS NULL OR Channel NOT IN ({_LABELS})) AS c1,
              (SELECT sum(missing_amount_flag) FROM clean) AS f4, (SELECT sum(missing_customer_flag) FROM clean) AS f5,
              (SELECT sum(negative_amount_flag) FROM clean) AS f6, (SELECT sum(orphaned_fk_flag) FROM clean) AS f7)
-SELECT rule_no, before_count, after_count, before_count - after_count AS records_affected FROM (
+SELECT rule_no, CAST(before_count AS BIGINT) AS before_count, CAST(after_count AS BIGINT) AS after_count,
+       CAST(before_count - after_count AS BIGINT) AS records_affected FROM (
   SELECT 1 AS rule_no, raw_n::BIGINT AS before_count, kept::BIGINT AS after_count FROM n
   UNION ALL SELECT 2, d0, d1 FROM n UNION ALL SELECT 3, c0, c1 FROM n
   UNION ALL SELECT 4, f4, f4 FROM n UNION ALL SELECT 5, f5, f5 FROM n
