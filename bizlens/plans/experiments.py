@@ -372,3 +372,24 @@ def experiment_adjusted_effect(spark: SparkSession, data_dir: str) -> DataFrame:
                       "channel").agg(F.count(F.lit(1)).alias("n"),
                                      F.sum("converted").cast("long").alias("conv"))
     return cells.groupBy("experiment_id").applyInPandas(fit_logistic_cells, ADJUSTED_SCHEMA)
+
+
+# --------------------------------------------------------------------------
+def sample_ratio_check(exposures: DataFrame, alpha: float = 0.001) -> DataFrame:
+    """Per experiment, a chi-square goodness-of-fit test of the control and
+    treatment row counts against an even split.  A p-value under ``alpha``
+    means the assignment itself is broken, so the lift should not be read."""
+    arms = arm_statistics(exposures, ["experiment_id"])
+    n = (F.col("c_n") + F.col("t_n")).cast("double")
+    half = n / 2
+    stat = F.try_divide(F.pow(F.col("c_n") - half, 2) + F.pow(F.col("t_n") - half, 2), half)
+    p = F.when(stat.isNotNull(), rnd(_nan_to_null(chi2_p_1df(stat)), 6))
+    return arms.select(
+        "experiment_id", F.col("c_n").alias("n_control"), F.col("t_n").alias("n_treatment"),
+        rnd(F.try_divide(F.col("t_n") * 100.0, n), 4).alias("treatment_share_pct"),
+        rnd(stat, 4).alias("chi2_stat"), p.alias("p_value"), (p < alpha).alias("mismatch"))
+
+
+def experiment_sample_ratio_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sample ratio check over the de-duplicated exposure log."""
+    return sample_ratio_check(exposures_once(spark, data_dir))

@@ -145,3 +145,17 @@ def test_adjusted_effect_against_row_level_fit(spark, sf_mid):
         assert abs(r.wald_p - p) < 1e-6
         checked += 1
     assert checked > 0
+
+
+def test_sample_ratio_check_against_python(spark, sf_small):
+    got = {r.experiment_id: r for r in ex.experiment_sample_ratio_check(spark, sf_small).collect()}
+    _, rows = duck(sf_small, "SELECT experiment_id, count(*) FILTER (WHERE lower(trim(variant)) = 'control'), "
+                             "count(*) FILTER (WHERE lower(trim(variant)) = 'treatment') "
+                             "FROM (SELECT DISTINCT * FROM exposures) GROUP BY 1")
+    for eid, c, t in rows:
+        n = c + t
+        chi = ((c - n / 2) ** 2 + (t - n / 2) ** 2) / (n / 2)
+        r = got[eid]
+        assert (r.n_control, r.n_treatment) == (c, t)
+        assert abs(r.chi2_stat - chi) < 1e-4
+        assert abs(r.p_value - math.erfc(math.sqrt(chi / 2))) < 1e-6
