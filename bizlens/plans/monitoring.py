@@ -540,3 +540,51 @@ SELECT f.Customer_ID, window_start, n AS txns_in_window, c / 100.0 AS amount_in_
                  AND t.Date BETWEEN f.window_start AND f.window_start + 6) AS has_structuring_alert
 FROM f LEFT JOIN prof USING (Customer_ID)
 """
+
+
+# --------------------------------------------------------------------------
+# age bands of open work, in days since the alert was raised
+AGE_BANDS = [(0, "0-7"), (8, "8-14"), (15, "15-30"), (31, "31+")]
+
+
+def alert_aging(alerts: DataFrame, as_of=None) -> DataFrame:
+    """Open and escalated alerts by age band and type, with all-type rows:
+    the backlog behind the breach counts.  Age is counted in days from the
+    alert date to ``as_of`` (default: the latest alert date)."""
+    ref = (alerts.agg(F.max("Alert_Date").alias("_asof")) if as_of is None
+           else alerts.sparkSession.range(1).select(F.lit(as_of).cast("date").alias("_asof")))
+    pending = alerts.filter(F.col("Status").isin("Open", "Escalated"))
+    age = F.datediff(F.col("_asof"), F.col("Alert_Date"))
+    band = F.lit(AGE_BANDS[0][1])
+    order = F.lit(1)
+    for i, (lo, label) in enumerate(AGE_BANDS[1:], start=2):
+        band = F.when(age >= lo, F.lit(label)).otherwise(band)
+        order = F.when(age >= lo, F.lit(i)).otherwise(order)
+    j = with_scalars(pending, ref).select(band.alias("age_band"), order.alias("band_order"), "Alert_Type",
+                                          "Status")
+    cells = F.array(F.struct(F.col("Alert_Type").alias("alert_type")), F.struct(F.lit("All").alias("alert_type")))
+    return (j.select("age_band", "band_order", F.inline(cells), "Status")
+            .groupBy("age_band", "band_order", "alert_type")
+            .agg(F.count(F.lit(1)).alias("alerts"),
+                 count_when(F.col("Status") == "Open").alias("open_alerts"),
+                 count_when(F.col("Status") == "Escalated").alias("escalated_alerts")))
+
+
+def aml_alert_aging(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Backlog of open and escalated alerts by age."""
+    return alert_aging(read_table(spark, data_dir, "alerts"))
+
+
+AML_ALERT_AGING_SQL = """
+WITH r AS (SELECT max(Alert_Date) AS ref_date FROM alerts),
+p AS (SELECT Alert_Type, Status, ref_date - Alert_Date AS age FROM alerts, r WHERE Status IN ('Open', 'Escalated')),
+b AS (SELECT CASE WHEN age >= 31 THEN '31+' WHEN age >= 15 THEN '15-30' WHEN age >= 8 THEN '8-14' ELSE '0-7' END AS age_band,
+             CASE WHEN age >= 31 THEN 4 WHEN age >= 15 THEN 3 WHEN age >= 8 THEN 2 ELSE 1 END AS band_order,
+             Alert_Type, Status FROM p),
+u AS (SELECT age_band, band_order, Alert_Type AS alert_type, Status FROM b
+      UNION ALL SELECT age_band, band_order, 'All', Status FROM b)
+SELECT age_band, CAST(band_order AS INTEGER) AS band_order, alert_type, count(*) AS alerts,
+       count(*) FILTER (WHERE Status = 'Open') AS open_alerts,
+       count(*) FILTER (WHERE Status = 'Escalated') AS escalated_alerts
+FROM u GROUP BY ALL
+"""

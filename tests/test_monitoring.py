@@ -18,6 +18,7 @@ CASES = [
     (mo.aml_duplicate_alerts, mo.AML_DUPLICATE_ALERTS_SQL),
     (mo.aml_monitoring_kpis, mo.AML_MONITORING_KPIS_SQL),
     (mo.aml_monitoring_report_job, mo.AML_MONITORING_REPORT_JOB_SQL),
+    (mo.aml_alert_aging, mo.AML_ALERT_AGING_SQL),
 ]
 
 
