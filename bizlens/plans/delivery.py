@@ -56,7 +56,8 @@ def clean_runner_orders(runs: DataFrame) -> DataFrame:
 
 
 def delivered(runs: DataFrame) -> Column:
-    return F.coalesce(F.col("distance_km") > 0, F.lit(False))
+    """Delivered means a distance above zero on the cleaned runner record."""
+    return F.coalesce(runs["distance_km"] > 0, F.lit(False))
 
 
 def order_volume(orders: DataFrame, runs: DataFrame, names: DataFrame) -> DataFrame:
@@ -114,7 +115,8 @@ def prep_time(orders: DataFrame, runs: DataFrame) -> DataFrame:
 def runner_stats(orders: DataFrame, runs: DataFrame) -> DataFrame:
     """Per runner and order: distance, duration and speed in km/h; plus the
     customer's mean distance and the shortest and longest durations."""
-    r = clean_runner_orders(runs).filter(delivered(clean_runner_orders(runs)))
+    cleaned = clean_runner_orders(runs)
+    r = cleaned.filter(delivered(cleaned))
     cust = orders.select("order_id", "customer_id").distinct()
     j = r.join(cust, "order_id")
     per_cust = j.groupBy("customer_id").agg(F.avg("distance_km").alias("customer_avg_km"))
