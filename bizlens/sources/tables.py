@@ -95,6 +95,7 @@ SCHEMAS: dict[str, T.StructType] = {
         ("doc_id", L), ("text", S), ("lang", S), ("source", S),
         ("n_chars", L)),
     "labels": _schema(("doc_id", L), ("quality", I), ("toxic", I)),
+    "benchmark": _schema(("item_id", L), ("text", S)),
     "pages": _schema(("page_id", L), ("url", S), ("html", S)),
     "conversations": _schema(
         ("conv_id", L), ("turn", L), ("role", S), ("text", S)),
