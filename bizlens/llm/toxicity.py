@@ -190,15 +190,19 @@ def learn_stems(labelled: DataFrame, size: int = LEXICON_SIZE) -> dict[str, floa
     stems = (words.select("toxic", "texts", "word", F.explode(F.array(*map(F.lit, STEM_CHARS))).alias("n"))
              .where(F.length("word") >= F.col("n"))
              .groupBy(F.expr("left(word, n)").alias("stem"))
-             .agg(F.sum("toxic").alias("toxic"), F.sum("texts").alias("texts")))
+             .agg(F.sum("toxic").alias("toxic"), F.sum("texts").alias("texts"))).cache()
     counts = labelled.agg(F.sum("toxic"), F.count("*")).first()
     toxic, texts = counts[0] or 0, counts[1]
     if not toxic:
         return dict.fromkeys(INSULTS, 1.0)
-    least, share = max(3, toxic // 200), toxic / texts
+    share = toxic / texts
+    # so many toxic texts that not even one stem in a hundred corpora gets there by chance
+    tried = 1 + stems.count()
+    least = max(3, toxic // 200, int(np.ceil((np.log(tried) + np.log(100)) / -np.log(min(share, 0.9)))))
     purity = F.col("toxic") / F.col("texts")
     found = (stems.where((F.col("toxic") >= least) & (purity >= (1 + 3 * share) / 4))
              .orderBy(F.desc("toxic"), "stem").limit(20 * size).collect())
+    stems.unpersist()
     chosen: dict[str, float] = dict.fromkeys(INSULTS, 1.0)
     for row in sorted(found, key=lambda r: (len(r.stem), -r.toxic, r.stem)):
         pure = row.toxic / row.texts
