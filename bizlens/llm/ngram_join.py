@@ -35,6 +35,7 @@ SIGNATURES_IN_A_BUCKET = 2_000_000
 SIGNATURES_IN_A_ROW = 400_000
 SETS_IN_A_BLOCK = 64
 LINKING_ROUNDS = 2
+PARTNERS_IN_A_ROUND = 4
 
 _LOWER = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
 _IS_SPACE = np.isin(np.arange(256), [32, 9, 10, 11, 12, 13])
@@ -190,14 +191,15 @@ def _packed(found: list[np.ndarray], owners: list[tuple[int, int, int]], buckets
                                        for i, c in enumerate(zip(*rows))], [c.split()[0] for c in _INDEX.split(", ")])
 
 
-_MEETINGS = "run long, node long, band int, slack int, crowded int"
+_MEETINGS = "run long, node long, band int, slack int, matches int, crowded boolean"
 
 
 def _meetings(rows: pa.Table) -> pa.Table:
     """Sets that share a signature in one bucket of the index.
 
-    ``run`` stands for the group of sets that meet.  ``crowded`` is 0, or for
-    a signature shared by more than CROWD sets the matches it may stand for.
+    ``run`` stands for the group of sets that meet, ``matches`` for the most
+    matches of segments that their shared signatures can amount to, and
+    ``crowded`` tells groups of more than CROWD sets.
     """
     column = lambda name, kind: [np.frombuffer(v.as_buffer(), kind) for v in rows.column(name)]
     sizes = list(map(len, column("node", np.int64)))
@@ -219,14 +221,17 @@ def _meetings(rows: pa.Table) -> pa.Table:
     first = np.flatnonzero(np.append(True, signature[1:] != signature[:-1])) if len(signature) else np.empty(0, int)
     count = np.diff(first, append=len(signature))
     members = np.add.reduceat(_mix(node[owner].astype(_U)), first) if len(first) else np.empty(0, _U)
-    again = np.ones(len(first), bool)
-    again[np.unique(members, return_index=True)[1]] = False
-    keep = np.repeat((count > 1) & ~(again & (count <= CROWD)), count)
-    crowd = np.repeat(count > CROWD, count)[keep]
-    run, owner = np.repeat(members, count)[keep], owner[keep]
+    _, once, times = np.unique(members, return_index=True, return_counts=True)
+    shared = np.zeros(len(first), np.int64)  # signatures with these members, noted at the first
+    shared[once] = times
+    shared[count < 2] = 0
+    keep = np.repeat(shared > 0, count)
+    per_row = lambda values: np.repeat(values, count)[keep]
+    owner = owner[keep]
     effort = np.array([allocate(b)[1] for b in range(64)])[band[owner]]
-    return pa.table({"run": run.astype(np.int64), "node": node[owner], "band": band[owner].astype(np.int32),
-                     "slack": slack[owner], "crowded": np.where(crowd, effort, 0).astype(np.int32)})
+    return pa.table({"run": per_row(members).astype(np.int64), "node": node[owner], "band": band[owner].astype(np.int32),
+                     "slack": slack[owner], "matches": (per_row(shared) * effort).astype(np.int32),
+                     "crowded": per_row(count > CROWD)})
 
 
 @F.arrow_udf(T.StructType().add("node", T.LongType()).add("size", T.LongType()))
@@ -236,9 +241,11 @@ def _describe(column: pa.Array) -> pa.Array:
                     pa.struct([("node", pa.int64()), ("size", pa.int64())]))
 
 
-@F.arrow_udf(T.BinaryType())
-def _shingles(column: pa.Array) -> pa.Array:
-    return pa.array((shingles_of(t.as_buffer().to_pybytes()).tobytes() for t in column.cast(pa.binary())), pa.binary())
+@F.arrow_udf(T.StructType().add("node", T.LongType()).add("shingles", T.BinaryType()))
+def _shingle_set(column: pa.Array) -> pa.Array:
+    sets = (shingles_of(t.as_buffer().to_pybytes()) for t in column.cast(pa.binary()))
+    return pa.array(({"node": set_id(s), "shingles": s.tobytes()} for s in sets),
+                    pa.struct([("node", pa.int64()), ("shingles", pa.binary())]))
 
 
 @F.arrow_udf(T.BooleanType())
@@ -293,15 +300,20 @@ def components(links: DataFrame) -> DataFrame:
 def _candidates(docs: DataFrame, buckets: int) -> DataFrame:
     """Groups of sets that may be similar: rows (run, node).
 
-    Unspecific signatures are followed only by sets that don't have enough
-    specific ones to meet all their partners."""
+    Similar sets agree on more segments than the slack of either, so a set
+    whose signatures meet others less often has no partner.  Unspecific
+    signatures are followed only by sets that don't have enough specific ones
+    to meet all their partners.
+    """
     index = docs.select(F.col("text").cast("binary")).mapInArrow(lambda b: _index_rows(b, buckets), _INDEX)
     met = settle(index.groupBy("bucket").applyInArrow(_meetings, _MEETINGS))
-    dependent = (met.where("crowded > 0").groupBy("node", "band").agg(F.sum("crowded").alias("lost"),
-                                                                      F.min("slack").alias("slack"))
-                 .where("lost > slack").select("node", "band"))
-    crowded = met.where("crowded > 0").join(dependent, ["node", "band"], "left_semi")
-    return settle(met.where("crowded = 0").select("run", "node").unionByName(crowded.select("run", "node")).distinct())
+    lost = F.coalesce(F.sum(F.when(F.col("crowded"), F.col("matches"))), F.lit(0))
+    sets = settle(met.groupBy("node", "band").agg(F.min("slack").alias("slack"), F.sum("matches").alias("all"),
+                                                  lost.alias("lost"))
+                  .where("all > slack").select("node", "band", (F.col("lost") > F.col("slack")).alias("dependent")))
+    runs = (met.join(sets, ["node", "band"]).where("dependent OR NOT crowded").select("run", "node").distinct())
+    several = runs.groupBy("run").count().where("count > 1").select("run")
+    return settle(runs.join(several, "run", "left_semi"))
 
 
 def _label(runs: DataFrame, label: DataFrame | None) -> DataFrame:
@@ -318,13 +330,16 @@ def _linked(runs: DataFrame, sets: DataFrame) -> DataFrame:
     other = lambda name: sets.select(F.col("node").alias(name), F.col("shingles").alias(f"{name}_shingles"))
     for turn in range(LINKING_ROUNDS + 1):
         open_runs = _label(runs, label)
-        hub = F.min(F.struct(F.xxhash64("node", F.lit(turn)).alias("order"), "node", "component")).alias("hub")
-        hubs = (open_runs.groupBy("run").agg(hub, F.min("component").alias("low"), F.max("component").alias("high"))
-                .where("low < high").select("run", "hub"))
-        apart = settle(open_runs.join(hubs, "run"))
-        if turn < LINKING_ROUNDS:  # each set is compared with one other
-            pairs = (apart.where("component != hub.component").groupBy(F.col("node").alias("a"))
-                     .agg(F.min_by("hub.node", "hub.order").alias("b")))
+        hubs = [F.min(F.struct(F.xxhash64("node", F.lit(f"{turn}.{k}")).alias("order"), "node", "component"))
+                for k in range(PARTNERS_IN_A_ROUND)]
+        open_hubs = (open_runs.groupBy("run").agg(F.array(*hubs).alias("hubs"), F.min("component").alias("low"),
+                                                  F.max("component").alias("high"))
+                     .where("low < high").select("run", "hubs"))
+        apart = settle(open_runs.join(open_hubs, "run"))
+        if turn < LINKING_ROUNDS:  # each set is compared with a few others
+            pairs = (apart.select("node", "component", F.posexplode("hubs").alias("k", "hub"))
+                     .where("component != hub.component").groupBy(F.col("node").alias("a"), "k")
+                     .agg(F.min_by("hub.node", "hub.order").alias("b")).select("a", "b").distinct())
             found = pairs.join(other("a"), "a").join(other("b"), "b").where(
                 _similar("a_shingles", "b_shingles")).select("a", "b")
         else:
@@ -373,8 +388,7 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     nodes = runs.select("node").distinct()
     chosen = settle(known.join(nodes, "node", "left_semi").groupBy("node").agg(F.min("id").alias("id")))
     sets = settle(texts.join(sized(chosen.select("id").distinct()), "id", "left_semi")
-                  .select(_describe(F.col("text").cast("binary"))["node"].alias("node"),
-                          _shingles(F.col("text").cast("binary")).alias("shingles"))
+                  .select(_shingle_set(F.col("text").cast("binary")).alias("set")).select("set.*")
                   .dropDuplicates(["node"]))
     label = _linked(runs, sets)
     grouped = known.join(label, "node", "left").withColumn("component", F.coalesce("component", "node"))
