@@ -40,10 +40,15 @@ class Vocabulary:
         self.tokens = {rank: token for token, rank in ranks.items()}
         self._halves: dict[bytes, tuple[bytes, bytes] | None] = {}
         self._edges: dict[tuple[bytes, bool], list[tuple[bytes, int]]] = {}
-        self.neighbours: dict[tuple[int, int], bool] = {}
+        self.neighbours: dict[int, bool] = {}  # by left rank * 2^32 + right rank
         # rank of every token that merging can make; -1 for other ends of tokens
         self.endings = dict.fromkeys((token[i:] for token in ranks for i in range(len(token))), -1)
         self.endings |= {t: r for t, r in ranks.items() if len(t) == 1 or self.halves(t)}
+        # all tokens in one array, with each token's start and size by rank
+        size = np.zeros(max(ranks.values()) + 1, np.int64)
+        size[list(self.tokens)] = list(map(len, self.tokens.values()))
+        joined = b"".join(token for _, token in sorted(self.tokens.items()))
+        self.flat = np.frombuffer(joined, np.uint8), np.cumsum(size) - size, size
 
     @classmethod
     def read(cls, lines: bytes) -> Vocabulary:
@@ -84,7 +89,7 @@ class Vocabulary:
         one rank the leftmost comes first.  Answers stay in ``neighbours``."""
         if len(self.neighbours) > NEIGHBOURS_REMEMBERED:
             self.neighbours.clear()
-        answer = self.neighbours[left, right] = not any(
+        answer = self.neighbours[left << 32 | right] = not any(
             rank < left_gone and rank <= right_gone
             for a, left_gone in self._edge(self.tokens[left], True)
             for b, right_gone in self._edge(self.tokens[right], False)
@@ -117,7 +122,7 @@ class PrefixEncoding:
                     continue
                 if begin:
                     before = last[begin - 1]
-                    fits = answered((before, rank))
+                    fits = answered(before << 32 | rank)
                     if fits is None:
                         fits = v.may_follow(before, rank)
                     if not fits:
@@ -157,7 +162,7 @@ class Encoder:
 
     def __init__(self, vocabulary: Vocabulary, pattern: str) -> None:
         self.vocabulary, self.split = vocabulary, regex.compile(pattern).findall
-        self._words: dict[str, bytes] = {}
+        self._words: dict[str, bytes] = {}  # words that follow a space, without it
         self._pieces: dict[str, list[int]] = {}
 
     def _piece(self, piece: str) -> list[int]:
@@ -167,9 +172,12 @@ class Encoder:
             _remember(self._pieces, piece, ids)
         return ids
 
-    def _word(self, word: str) -> bytes:
+    def _packed(self, stretch: str) -> bytes:
         """Packed ids of a stretch between two cuts."""
-        packed = np.array([i for piece in self.split(word) for i in self._piece(piece)], np.int32).tobytes()
+        return np.array([i for piece in self.split(stretch) for i in self._piece(piece)], np.int32).tobytes()
+
+    def _word(self, word: str) -> bytes:
+        packed = self._packed(" " + word)
         _remember(self._words, word, packed)
         return packed
 
@@ -177,11 +185,15 @@ class Encoder:
         """Token ids of ``text``."""
         first, *rest = _CUTS(text)
         known = self._words.get
-        packed = [self._word(first), *(known(w) or self._word(w) for w in map(" ".__add__, rest))]
-        return np.frombuffer(b"".join(packed), np.int32)
+        return np.frombuffer(b"".join([self._packed(first), *[known(w) or self._word(w) for w in rest]]), np.int32)
 
-    def decode(self, ids: list[int]) -> bytes:
-        return b"".join(map(self.vocabulary.tokens.__getitem__, ids))
+    def decode(self, ids: np.ndarray) -> bytes:
+        """Bytes that ``ids`` stand for."""
+        bytes_of, start, size = self.vocabulary.flat
+        sizes = size[ids]
+        ends = np.cumsum(sizes)
+        place = np.arange(ends[-1] if len(ends) else 0) + np.repeat(start[ids] - ends + sizes, sizes)
+        return bytes_of[place].tobytes()
 
 
 @lru_cache(maxsize=2)
@@ -218,7 +230,7 @@ class Tokenizer:
         @F.arrow_udf("binary")
         def decode(column: pa.Array) -> pa.Array:
             encoder = _encoder(lines.value, pattern)
-            ids = (t.values.to_numpy().tolist() if t.is_valid else [] for t in column)
+            ids = (t.values.to_numpy() if t.is_valid else np.empty(0, np.int32) for t in column)
             return pa.array(map(encoder.decode, ids), pa.binary())
 
         return decode(ids)
