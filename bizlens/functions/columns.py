@@ -82,8 +82,9 @@ def cents(c) -> Column:
 
 def half_up_div(a: Column, b: Column) -> Column:
     """``a / b`` for integers, rounded half away from zero to an integer;
-    NULL when ``b`` is 0."""
-    a, b = a.cast("long"), b.cast("long")
+    NULL when ``b`` is 0.  The products are wide decimals, so they don't
+    overflow where the sums themselves fit."""
+    a, b = a.cast("decimal(38,0)"), b.cast("decimal(38,0)")
     pos = F.call_function("div", a * 2 + b, b * 2)
     neg = -F.call_function("div", -a * 2 + b, b * 2)
     return F.when(b != 0, F.when(a >= 0, pos).otherwise(neg))
@@ -100,7 +101,7 @@ def mean_money(c, digits: int = 2, cond: Column | None = None) -> Column:
     ``digits`` places; NULL when no row qualifies."""
     v = cents(c) if cond is None else F.when(cond, cents(c))
     if digits >= 2:
-        q = half_up_div(F.sum(v) * 10 ** (digits - 2), F.count(v))
+        q = half_up_div(F.sum(v).cast("decimal(38,0)") * 10 ** (digits - 2), F.count(v))
     else:
         q = half_up_div(F.sum(v), F.count(v) * 10 ** (2 - digits))
     return q / float(10 ** digits)
@@ -109,4 +110,4 @@ def mean_money(c, digits: int = 2, cond: Column | None = None) -> Column:
 def ratio_round(num, den, digits: int, scale: int = 1) -> Column:
     """``scale * num / den`` for integers, rounded half away from zero to
     ``digits`` places exactly; NULL when ``den`` is 0."""
-    return half_up_div(col(num).cast("long") * (scale * 10 ** digits), col(den)) / float(10 ** digits)
+    return half_up_div(col(num).cast("decimal(38,0)") * (scale * 10 ** digits), col(den)) / float(10 ** digits)

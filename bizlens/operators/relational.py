@@ -134,9 +134,8 @@ def interval_join(events: DataFrame, ranges: DataFrame, ts: str, start: str, end
     cond = (F.col(ts) >= F.col(start)) & (F.col(ts) <= F.col(end))
     if ranges.count() <= max_broadcast_rows:
         return events.join(F.broadcast(ranges), cond, "left")
-    days = ranges.withColumn("_day", F.explode(F.sequence(F.to_date(start), F.to_date(end))))
-    return events.withColumn("_day", F.to_date(ts)).join(days, ["_day"], "left").filter(
-        F.col(start).isNull() | cond).drop("_day")
+    days = ranges.withColumn("_range_day", F.explode(F.sequence(F.to_date(start), F.to_date(end))))
+    return events.join(days, (F.to_date(ts) == F.col("_range_day")) & cond, "left").drop("_range_day")
 
 
 def densify(df: DataFrame, dims: list[str], measures: list[str]) -> DataFrame:

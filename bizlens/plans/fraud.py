@@ -596,7 +596,7 @@ def ingest_payments(spark: SparkSession, raw: DataFrame, target: str) -> DataFra
     stage = run_folder(spark, "payments-stage")
     write_table(merged.select(*cols), stage, ["txn_month"])
     staged = spark.read.parquet(stage)
-    write_table(staged.select(*cols), target, ["txn_month"])
+    write_table(staged.select(*cols), target, ["txn_month"], keep_other_partitions=True)
     return spark.read.parquet(target).select(*cols)
 
 

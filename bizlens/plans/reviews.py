@@ -15,21 +15,13 @@ from pyspark.sql import functions as F
 
 from bizlens.functions import count_when, rnd
 
-# product keyword -> review theme; the first keyword found in the product
-# name (ignoring case), in this order, decides the theme
-THEME_KEYWORDS = [
-    ("Protein", "effectiveness"), ("Serum", "product_quality"), ("Yoga", "product_quality"),
-    ("Sleep", "effectiveness"), ("Resistance", "product_quality"), ("Dumbbell", "product_quality"),
-    ("Lotion", "packaging"), ("Collagen", "product_quality"), ("Diffuser", "product_quality"),
-    ("Kadha", "delivery"), ("Lip", "pricing"), ("Vitamin", "product_quality"), ("Omega", "effectiveness"),
-    ("Foam", "product_quality"), ("Rose", "effectiveness"), ("Bamboo", "customer_support"),
-]
 THEMES = ["product_quality", "delivery", "pricing", "customer_support", "packaging", "effectiveness", "other"]
 SENTIMENTS = ["positive", "negative", "neutral"]
 
 
-def theme_of(product: F.Column, keywords=THEME_KEYWORDS) -> F.Column:
-    """First keyword, in list order, found in the product name; else other."""
+def theme_of(product: F.Column, keywords: list[tuple[str, str]]) -> F.Column:
+    """Theme of the first (keyword, theme), in list order, whose keyword is in
+    the product name, ignoring case; else other."""
     p = F.lower(product)
     expr = F.lit("other")
     for kw, theme in reversed(keywords):
@@ -37,12 +29,12 @@ def theme_of(product: F.Column, keywords=THEME_KEYWORDS) -> F.Column:
     return expr
 
 
-def tag_themes(reviews: DataFrame) -> DataFrame:
+def tag_themes(reviews: DataFrame, keywords: list[tuple[str, str]]) -> DataFrame:
     """Each review with its theme."""
-    return reviews.select("review_id", "product", theme_of(F.col("product")).alias("theme"))
+    return reviews.select("review_id", "product", theme_of(F.col("product"), keywords).alias("theme"))
 
 
-def classify_reviews(reviews: DataFrame, classifier=None,
+def classify_reviews(reviews: DataFrame, keywords: list[tuple[str, str]], classifier=None,
                      schema: str = "review_id long, sentiment string, theme string") -> DataFrame:
     """Give each review a sentiment and one of seven themes.
 
@@ -55,7 +47,7 @@ def classify_reviews(reviews: DataFrame, classifier=None,
         return reviews.mapInPandas(classifier, schema)
     label = F.lower(F.trim("sentiment_label"))
     return reviews.select("review_id", F.when(label.isin(*SENTIMENTS), label).otherwise("neutral").alias("sentiment"),
-                          theme_of(F.col("product")).alias("theme"))
+                          theme_of(F.col("product"), keywords).alias("theme"))
 
 
 LINE = r"^\s*([0-9]+)\s*\|\s*([A-Za-z]+)\s*\|\s*([A-Za-z_]+)\s*$"
@@ -109,6 +101,6 @@ def voice_of_customer(classified: DataFrame, reviews: DataFrame, themes: int = 4
                      F.lit(None).cast("double").alias("share_pct")))
     sample = (neg.orderBy(F.xxhash64("review_id"), "review_id").limit(samples)
               .select(F.lit("sample_complaint").alias("section"), F.col("review_id").cast("string").alias("label"),
-                      F.lit(None).cast("double").alias("value"), F.substring("review_text", 1, 300).alias("text"),
+                      F.lit(None).cast("double").alias("value"), F.col("review_text").alias("text"),
                       F.lit(None).cast("double").alias("share_pct")))
     return sent.unionByName(top_t).unionByName(top_p).unionByName(sample)

@@ -112,11 +112,14 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
-                mode: str = "overwrite") -> None:
-    """Write ``df`` as Parquet.  With ``partition_by`` and the session's
-    dynamic partition overwrite, only the partitions present in ``df`` are
-    replaced, so a rerun or a late batch never duplicates rows."""
-    w = df.write.mode(mode)
+                keep_other_partitions: bool = False) -> None:
+    """Write ``df`` as Parquet in place of what ``path`` holds.
+
+    With ``keep_other_partitions`` only the partitions present in ``df`` are
+    replaced, so a late batch leaves the others alone.  The session's own
+    overwrite setting makes no difference."""
+    w = df.write.mode("overwrite").option(
+        "partitionOverwriteMode", "dynamic" if keep_other_partitions else "static")
     if partition_by:
         w = w.partitionBy(*partition_by)
     w.parquet(path)

@@ -125,8 +125,9 @@ def test_attach_labels_parsing(spark):
                                   (2, "2|neutral|pricing\n9|angry|other")], "response_no long, text string")
     got = {x.review_id: (x.sentiment, x.theme) for x in reviews.attach_labels(r, resp).collect()}
     assert got == {1: ("positive", "effectiveness"), 2: ("neutral", "pricing"), 3: ("neutral", "other")}
-    tags = {x.review_id: x.theme for x in reviews.tag_themes(r).collect()}
-    assert tags == {1: "effectiveness", 2: "effectiveness", 3: "customer_support"}
+    tags = {x.review_id: x.theme for x in reviews.tag_themes(
+        r, [("bar", "pricing"), ("water", "delivery"), ("rose", "packaging")]).collect()}
+    assert tags == {1: "pricing", 2: "delivery", 3: "other"}
 
 
 def test_listing_cards_skip_incomplete(spark):

@@ -43,12 +43,13 @@ def test_asof_join_matches_brute_force(spark, strict):
 @pytest.mark.parametrize("limit", [100_000, 0])
 def test_interval_join_both_paths(spark, limit):
     ev = spark.createDataFrame([(1, dt.datetime(2024, 1, 5, 10)), (2, dt.datetime(2024, 2, 1)),
-                                (3, dt.datetime(2024, 3, 9))], "id int, ts timestamp")
+                                (3, dt.datetime(2024, 3, 9)), (4, dt.datetime(2024, 2, 1, 20))],
+                               "id int, ts timestamp")
     rg = spark.createDataFrame([("jan", dt.datetime(2024, 1, 1), dt.datetime(2024, 1, 31, 23, 59)),
                                 ("feb1", dt.datetime(2024, 2, 1), dt.datetime(2024, 2, 1))],
                                "campaign string, start timestamp, end timestamp")
     got = {r.id: r.campaign for r in rel.interval_join(ev, rg, "ts", "start", "end", limit).collect()}
-    assert got == {1: "jan", 2: "feb1", 3: None}
+    assert got == {1: "jan", 2: "feb1", 3: None, 4: None}
 
 
 def test_densify_and_histogram(spark):
@@ -122,3 +123,27 @@ def test_date_dim(spark):
     rows = rel.date_dim(spark, D(2026, 2, 15), D(2026, 4, 1)).orderBy("month_start").collect()
     assert [(r.month_label, r.quarter, r.fiscal_year) for r in rows] == \
         [("Feb-26", "Q1", "FY25-26"), ("Mar-26", "Q1", "FY25-26"), ("Apr-26", "Q2", "FY26-27")]
+
+
+def test_rounding_survives_very_large_sums(spark):
+    from bizlens.functions.columns import half_up_div, ratio_round
+    df = spark.createDataFrame([(10**17 + 5, 10)], "a long, b long")
+    r = df.select(half_up_div(F.col("a"), F.col("b")).alias("q"), ratio_round("a", "a", 4, 100).alias("pct")).first()
+    assert (r.q, r.pct) == (10**16 + 1, 100.0)
+
+
+def test_partition_writes_ignore_the_session_setting(spark, tmp_path):
+    from bizlens.sources import write_table
+    path = str(tmp_path / "t")
+    old = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
+    both = spark.createDataFrame([(1, "jan"), (2, "feb")], "n int, month string")
+    try:
+        for mode in ("static", "dynamic"):
+            spark.conf.set("spark.sql.sources.partitionOverwriteMode", mode)
+            write_table(both, path, ["month"])
+            write_table(both.where("n = 2"), path, ["month"], keep_other_partitions=True)
+            assert spark.read.parquet(path).count() == 2
+            write_table(both.where("n = 2"), path, ["month"])
+            assert spark.read.parquet(path).count() == 1
+    finally:
+        spark.conf.set("spark.sql.sources.partitionOverwriteMode", old)
