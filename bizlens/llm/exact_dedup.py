@@ -59,7 +59,9 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     order = F.struct((-F.col("chars")).alias("shortness"), F.col("id").isNull().alias("no_id"), "id", "row")
     groups = (rows.where("crowded").groupBy("digest").agg(F.min(order).alias("best"), F.count("*").alias("size"))
               .where("size > 1"))
-    return (rows.join(groups, "digest", "left")
+    # a text without digest has no group; its row number spreads such rows over all tasks
+    key = F.coalesce("digest", F.col("row").cast("string"))
+    return (rows.withColumn("key", key).join(groups.withColumnRenamed("digest", "key"), "key", "left")
             .select(F.col("id").alias(id_col), "digest",
                     F.when(F.col("size") > 1, F.col("best.id")).otherwise(F.col("id")).alias("keep_id"),
                     F.coalesce("size", F.lit(1)).cast("long").alias("group_size"),
