@@ -10,8 +10,9 @@ unspecific, also by the segments with any one shingle left out.  What meets in
 the index is compared exactly.
 
 Groups of near copies meet in the index with everybody else of the group.
-They are joined to one component with a few comparisons each; only what is
-still apart after that is compared in full, in blocks.
+Each set follows only its rarest meetings, as few as the pigeonhole principle
+allows.  The groups are joined to one component with a few comparisons each;
+only what is still apart after that is compared in full, block by block.
 """
 
 from __future__ import annotations
@@ -21,19 +22,22 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.window import Window
 
 from bizlens.llm.texts import settle, sized, whole
 from bizlens.sources.tables import read_table
 
 SHINGLE_WORDS = 5
 PERCENT = 75               # least similarity: 100 * |A & B| >= 75 * |A | B|
-CROWD = 50                 # sets that may share a signature before it counts as unspecific
+CROWD = 50                 # sets expected to meet in a signature that holds only common wording
 SIGNATURES_IN_A_BUCKET = 2_000_000
 SIGNATURES_IN_A_ROW = 400_000
-SETS_IN_A_BLOCK = 64
+SHINGLES_IN_A_BLOCK = 8_000  # of a small family; blocks grow with its square root
+SHINGLES_AT_ONCE = 4096
 LINKING_ROUNDS = 2
 PARTNERS_IN_A_ROUND = 4
 
@@ -191,7 +195,7 @@ def _packed(found: list[np.ndarray], owners: list[tuple[int, int, int]], buckets
                                        for i, c in enumerate(zip(*rows))], [c.split()[0] for c in _INDEX.split(", ")])
 
 
-_MEETINGS = "run long, node long, band int, slack int, matches int, crowded boolean"
+_MEETINGS = "run long, node long, band int, slack int, matches int, crowd int"
 
 
 def _meetings(rows: pa.Table) -> pa.Table:
@@ -199,7 +203,7 @@ def _meetings(rows: pa.Table) -> pa.Table:
 
     ``run`` stands for the group of sets that meet, ``matches`` for the most
     matches of segments that their shared signatures can amount to, and
-    ``crowded`` tells groups of more than CROWD sets.
+    ``crowd`` for the number of sets in the group.
     """
     column = lambda name, kind: [np.frombuffer(v.as_buffer(), kind) for v in rows.column(name)]
     sizes = list(map(len, column("node", np.int64)))
@@ -231,7 +235,7 @@ def _meetings(rows: pa.Table) -> pa.Table:
     effort = np.array([allocate(b)[1] for b in range(64)])[band[owner]]
     return pa.table({"run": per_row(members).astype(np.int64), "node": node[owner], "band": band[owner].astype(np.int32),
                      "slack": slack[owner], "matches": (per_row(shared) * effort).astype(np.int32),
-                     "crowded": per_row(count > CROWD)})
+                     "crowd": per_row(count).astype(np.int32)})
 
 
 @F.arrow_udf(T.StructType().add("node", T.LongType()).add("size", T.LongType()))
@@ -254,20 +258,47 @@ def _similar(left: pa.Array, right: pa.Array) -> pa.Array:
                      for a, b in zip(left, right)], pa.bool_())
 
 
-@F.arrow_udf(T.ArrayType(T.StructType().add("a", T.LongType()).add("b", T.LongType())))
-def _links_between(visitors: pa.Array, members: pa.Array) -> pa.Array:
-    """For each visitor one member of the other block that it is similar to."""
-    out = []
-    for some, others in zip(visitors.to_pylist(), members.to_pylist()):
-        sets = [(m["node"], np.frombuffer(m["shingles"], _U)) for m in others]
-        found = []
-        for v in some:
-            own = np.frombuffer(v["shingles"], _U)
-            link = next((node for node, s in sets if similar(own, s)), None)
-            if link is not None:
-                found.append({"a": v["node"], "b": link})
-        out.append(found)
-    return pa.array(out, pa.list_(pa.struct([("a", pa.int64()), ("b", pa.int64())])))
+def shared_counts(left: list[np.ndarray], right: list[np.ndarray], known: np.ndarray) -> np.ndarray:
+    """How many of the shingles ``known`` each set on the left shares with each on the right."""
+    total = np.zeros((len(left), len(right)), np.float32)
+    for begin in range(0, len(known), SHINGLES_AT_ONCE):
+        part = known[begin:begin + SHINGLES_AT_ONCE]
+        held = []
+        for sets in (left, right):
+            table = np.zeros((len(sets), len(part)), np.float32)
+            for row, own in zip(table, sets):
+                own = own[np.searchsorted(own, part[0]):np.searchsorted(own, part[-1], "right")]
+                place = np.searchsorted(part, own)
+                row[place[part[place] == own]] = 1
+            held.append(table)
+        total += held[0] @ held[1].T
+    return total
+
+
+def _links_between(rows: pa.Table) -> pa.Table:
+    """Links that join all components with similar sets in a block, and no more than needed for that."""
+    sets, nodes, own = [], [], []
+    for table in (rows.filter(rows["stray"]), rows.filter(pc.invert(rows["stray"]))):
+        if not table.num_rows:
+            return pa.table({"a": pa.array([], pa.int64()), "b": pa.array([], pa.int64())})
+        sets.append([np.frombuffer(v.as_buffer(), _U) for v in table.column("shingles")])
+        nodes.append(table.column("node").to_numpy())
+        own.append(table.column("component").to_numpy())
+    distinct = dict(zip(np.concatenate(nodes).tolist(), sets[0] + sets[1]))
+    known, count = np.unique(np.concatenate(list(distinct.values())), return_counts=True)
+    shared = shared_counts(*sets, known[count > 1]).astype(np.int64)
+    size = [np.array(list(map(len, s))) for s in sets]
+    near = 100 * shared >= PERCENT * (size[0][:, None] + size[1][None, :] - shared)
+    a, b = [], []
+    root, theirs = own
+    for i, row in enumerate(near):
+        member = np.flatnonzero(row & (theirs != root[i]))
+        joined, first = np.unique(theirs[member], return_index=True)
+        if len(joined):
+            a += [nodes[0][i]] * len(joined)
+            b += nodes[1][member[first]].tolist()
+            root, theirs = (np.where(np.isin(r, joined), root[i], r) for r in (root, theirs))
+    return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -300,18 +331,16 @@ def components(links: DataFrame) -> DataFrame:
 def _candidates(docs: DataFrame, buckets: int) -> DataFrame:
     """Groups of sets that may be similar: rows (run, node).
 
-    Similar sets agree on more segments than the slack of either, so a set
-    whose signatures meet others less often has no partner.  Unspecific
-    signatures are followed only by sets that don't have enough specific ones
-    to meet all their partners.
+    Similar sets agree on more segments than the slack of either.  So each set
+    may leave out its most crowded meetings, as long as they amount to no more
+    matches than its slack: of all meetings that two similar sets share, both
+    keep the least crowded one.
     """
     index = docs.select(F.col("text").cast("binary")).mapInArrow(lambda b: _index_rows(b, buckets), _INDEX)
-    met = settle(index.groupBy("bucket").applyInArrow(_meetings, _MEETINGS))
-    lost = F.coalesce(F.sum(F.when(F.col("crowded"), F.col("matches"))), F.lit(0))
-    sets = settle(met.groupBy("node", "band").agg(F.min("slack").alias("slack"), F.sum("matches").alias("all"),
-                                                  lost.alias("lost"))
-                  .where("all > slack").select("node", "band", (F.col("lost") > F.col("slack")).alias("dependent")))
-    runs = (met.join(sets, ["node", "band"]).where("dependent OR NOT crowded").select("run", "node").distinct())
+    met = index.groupBy("bucket").applyInArrow(_meetings, _MEETINGS)
+    crowded_first = Window.partitionBy("node", "band").orderBy(F.desc("crowd"), "run")
+    runs = settle(met.withColumn("passed", F.sum("matches").over(crowded_first)).where("passed > slack")
+                  .select("run", "node").distinct())
     several = runs.groupBy("run").count().where("count > 1").select("run")
     return settle(runs.join(several, "run", "left_semi"))
 
@@ -336,40 +365,42 @@ def _linked(runs: DataFrame, sets: DataFrame) -> DataFrame:
                                                   F.max("component").alias("high"))
                      .where("low < high").select("run", "hubs"))
         apart = settle(open_runs.join(open_hubs, "run"))
-        if turn < LINKING_ROUNDS:  # each set is compared with a few others
+        if turn < LINKING_ROUNDS:  # each set is compared with the few hubs that it meets most often
             pairs = (apart.select("node", "component", F.posexplode("hubs").alias("k", "hub"))
-                     .where("component != hub.component").groupBy(F.col("node").alias("a"), "k")
-                     .agg(F.min_by("hub.node", "hub.order").alias("b")).select("a", "b").distinct())
+                     .where("component != hub.component").groupBy(F.col("node").alias("a"), "k", F.col("hub.node").alias("b"))
+                     .count().groupBy("a", "k").agg(F.max_by("b", F.struct("count", "b")).alias("b"))
+                     .select("a", "b").distinct())
             found = pairs.join(other("a"), "a").join(other("b"), "b").where(
                 _similar("a_shingles", "b_shingles")).select("a", "b")
         else:
-            found = _compare_apart(apart, label, sets)
+            found = _compare_apart(apart, sets)
         found = settle(found)
         links = found if links is None else links.unionByName(found)
         label = components(links)
     return label
 
 
-def _compare_apart(apart: DataFrame, label: DataFrame, sets: DataFrame) -> DataFrame:
+def _compare_apart(apart: DataFrame, sets: DataFrame) -> DataFrame:
     """Links between sets that meet but are in different components.
 
-    The sets of the smaller component visit the larger one and are compared
-    with all of it, in blocks of a fixed number of sets on either side."""
-    whole_label = _label(sets.select("node"), label)
-    sizes = whole_label.groupBy("component").agg(F.count("*").alias("size"))
-    met = apart.select("run", "component").distinct()
-    visits = (apart.select("run", "node", F.col("component").alias("own")).join(met, "run").where("own != component")
-              .select("node", "own", "component").distinct()
-              .join(sizes, "component").join(sizes.select(F.col("component").alias("own"), F.col("size").alias("own_size")), "own")
-              .where("struct(own_size, own) < struct(size, component)").select("node", "component"))
-    visits = settle(visits)
-    block = lambda rows, count, name: rows.join(count, "component").withColumn(
-        "part", F.pmod(F.xxhash64("node"), F.ceil(F.col("size") / SETS_IN_A_BLOCK))).join(sets, "node").groupBy(
-        "component", "part").agg(F.collect_list(F.struct("node", "shingles")).alias(name)).drop("part")
-    visitors = block(visits, visits.groupBy("component").agg(F.count("*").alias("size")), "visitors")
-    members = block(whole_label.join(visits, "component", "left_semi"), sizes, "members")
-    return visitors.join(members, "component").select(
-        F.explode(_links_between("visitors", "members")).alias("link")).select("link.*")
+    Sets that meet in runs with the same first hub are a family.  In a family,
+    the strays, which are all sets outside its largest component, are compared
+    with every member.  Both are dealt into blocks, whose number and size grow
+    with the square root of the family."""
+    members = settle(apart.select(F.col("hubs")[0]["node"].alias("family"), "node", "component").distinct())
+    weight = sets.select("node", (F.length("shingles") / 8).alias("weight"))
+    held = members.join(weight, "node").groupBy("family", "component").agg(F.sum("weight").alias("weight"))
+    blocks = F.ceil(F.sqrt(F.sum("weight") / SHINGLES_IN_A_BLOCK)).cast("int")
+    families = held.groupBy("family").agg(F.max(F.struct("weight", "component"))["component"].alias("main"),
+                                          blocks.alias("blocks"), F.count("*").alias("parts")).where("parts > 1")
+    placed = members.join(families, "family").withColumn("own", F.pmod(F.xxhash64("node"), "blocks").cast("int"))
+    every = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
+    strays = placed.where("component != main").select("family", "node", "component", F.lit(True).alias("stray"),
+                                                      F.col("own").alias("i"), every.alias("j"))
+    others = placed.select("family", "node", "component", F.lit(False).alias("stray"), every.alias("i"),
+                           F.col("own").alias("j"))
+    return strays.unionByName(others).join(sets, "node").groupBy("family", "i", "j").applyInArrow(
+        _links_between, "a long, b long")
 
 
 def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
