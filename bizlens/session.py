@@ -72,6 +72,6 @@ def run_folder(spark: SparkSession, name: str) -> str:
     """A new folder under the checkpoint root for one run of job ``name``."""
     root = checkpoint_root(spark)
     path = f"{root}/{name}-{uuid.uuid4().hex[:12]}"
-    if "://" not in path:
+    if ":/" not in path:
         os.makedirs(path, exist_ok=True)
     return path
