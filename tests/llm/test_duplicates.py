@@ -5,6 +5,7 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from bizlens.llm import exact_dedup, ngram_join
@@ -82,3 +83,28 @@ def test_similar_sets_always_share_a_signature():
         if ngram_join.similar(a, b):
             own = [{int(s) for band in ngram_join.bands(len(x)) for s in ngram_join.signatures(x, band)[0]} for x in (a, b)]
             assert own[0] & own[1]
+
+
+def test_block_comparison_joins_all_similar_components():
+    draw = np.random.default_rng(8)
+    base = draw.integers(0, 2**63, 140).astype(np.uint64)
+    sets = []
+    for _ in range(60):
+        lost = int(draw.integers(0, 40))
+        new = draw.integers(0, 2**63, lost).astype(np.uint64)
+        sets.append(np.unique(np.concatenate([draw.permutation(base)[lost:], new])))
+    rows = [(i, i, stray, s.tobytes()) for stray in (True, False) for i, s in enumerate(sets)]
+    table = pa.table(dict(zip(["node", "component", "stray", "shingles"], map(list, zip(*rows)))))
+    links = ngram_join._links_between(table).to_pylist()
+    assert all(ngram_join.similar(sets[r["a"]], sets[r["b"]]) for r in links)
+
+    def groups(pairs):
+        root = list(range(len(sets)))
+        for a, b in pairs:
+            root = [root[a] if r == root[b] else r for r in root]
+        return {frozenset(i for i, r in enumerate(root) if r == one) for one in root}
+
+    every = [(i, j) for i, a in enumerate(sets) for j, b in enumerate(sets[:i]) if ngram_join.similar(a, b)]
+    assert 1 < len(groups(every)) < len(sets)
+    assert groups((r["a"], r["b"]) for r in links) == groups(every)
+    assert len(links) < len(sets)
