@@ -171,8 +171,8 @@ class Model:
         return float(np.log1p(plain)), float(np.log1p(fuzzy)), float(np.log1p(quoted))
 
     def score(self, text: str) -> float:
-        """Probability that the text is toxic; a text without hits, the empty
-        one too, has the lowest."""
+        """Probability that the text is toxic; all texts without hits, the
+        empty one too, have the same."""
         bias, *weights = self.weights
         return float(1 / (1 + np.exp(-bias - np.dot(weights, self.features(text)))))
 
@@ -231,27 +231,45 @@ def fit_model(labelled: DataFrame, max_rows: int = TRAINING_ROWS) -> Model:
     At most about ``max_rows`` rows are used, chosen by the hash of their id.
     With no toxic or no other rows, the model keeps the starting lexicon and
     weights.
+
+    A word that resembles a stem, but isn't spelled like it, is harmless when
+    the labels show it in ordinary texts.  Words that begin with a stem always
+    count, in clean texts too, so that the weights can tell quotation from
+    abuse.  The weights are fitted on each half of the rows with the harmless
+    words of the other half, as unseen texts have lookalikes of their own.
     """
     n = labelled.select("doc_id").count()
     share = min(1.0, max_rows / max(n, 1))
     chosen = F.pmod(F.xxhash64("doc_id", F.lit("toxicity")), F.lit(1 << 20)) < int(share * (1 << 20))
-    rows = settle(labelled.where(chosen & F.col("toxic").isNotNull()).select(whole("text").alias("text"), "toxic"))
+    rows = settle(labelled.where(chosen & F.col("toxic").isNotNull()).select(
+        whole("text").alias("text"), "toxic", F.pmod(F.xxhash64(whole("text")), F.lit(2)).alias("half")))
     model = Model(learn_stems(rows))
     if rows.select("toxic").distinct().count() < 2:
         return model
-    clean_words = (rows.where("toxic = 0").select(F.explode(F.array_distinct(F.regexp_extract_all(
-        F.lower("text"), F.lit(r"(\p{L}{4,})"), F.lit(1)))).alias("word")).distinct())
+    words = (rows.select("toxic", "half", F.explode(F.array_distinct(F.regexp_extract_all(
+        F.lower("text"), F.lit(r"(\p{L}{4,})"), F.lit(1)))).alias("word"))
+        .groupBy("word").agg(*(F.sum(F.when(F.col("half") == half, value).otherwise(0)).alias(f"{name}_{half}")
+                               for half in (0, 1) for name, value in (("toxic", F.col("toxic")), ("texts", F.lit(1)))))
+        .where("toxic_0 + toxic_1 < texts_0 + texts_1"))
     shared = model.stems
 
     @F.arrow_udf("boolean")
-    def looks_toxic(column: pa.Array) -> pa.Array:
+    def misspelled(column: pa.Array) -> pa.Array:
         lexicon = Lexicon(shared)
-        return pa.array([lexicon.match(w) is not None for w in column.to_pylist()], pa.bool_())
+        found = map(lexicon.match, column.to_pylist())
+        return pa.array([hit is not None and hit[1] > 0 for hit in found], pa.bool_())
+
+    lookalikes = words.where(misspelled("word")).limit(50 * LEXICON_SIZE).collect()
+    ordinary = (1 + rows.agg(F.avg("toxic")).first()[0]) / 2  # share of toxic texts halfway from all words to pure insults
+
+    def harmless(*halves: int) -> frozenset[str]:
+        return frozenset(r.word for r in lookalikes if sum(r[f"toxic_{h}"] for h in halves)
+                         < ordinary * sum(r[f"texts_{h}"] for h in halves))
 
-    model.harmless = frozenset(r.word for r in clean_words.where(looks_toxic("word")).limit(50 * LEXICON_SIZE).collect())
-    known = rows.select(feature_column(F.col("text"), Model(model.stems, model.harmless)).alias("x"), "toxic").collect()
-    model.weights = _fit_logistic(np.array([r.x for r in known]), np.array([r.toxic for r in known], float))
-    return Model(model.stems, model.harmless, model.weights)
+    known = [row for half in (0, 1) for row in rows.where(F.col("half") == half).select(
+        feature_column(F.col("text"), Model(shared, harmless(1 - half))).alias("x"), "toxic").collect()]
+    weights = _fit_logistic(np.array([r.x for r in known]), np.array([r.toxic for r in known], float))
+    return Model(shared, harmless(0, 1), weights)
 
 
 def feature_column(text: Column, model: Model) -> Column:

@@ -71,6 +71,21 @@ def test_quotation_is_told_from_abuse():
     assert model.features('he wrote "idiot" there')[0] == 0 < model.features('he wrote "idiot" there')[2]
 
 
+def test_insults_quoted_in_clean_texts_stay_insults(spark):
+    # Made-up texts: invented words with an insult that is either used or quoted.
+    draw = random.Random(9)
+    word = lambda: "".join(draw.choice("bdfgklmnprst") + draw.choice("aeiou") for _ in range(3))
+    rows = []
+    for i in range(900):
+        middle = {0: "you idiot", 1: 'they wrote "idiot" there'}.get(i % 5, word())
+        rows.append((i, " ".join([*(word() for _ in range(12)), middle, *(word() for _ in range(12))]), int(i % 5 == 0)))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    model = toxicity.fit_model(docs.where("doc_id < 600"))
+    assert "idiot" not in model.harmless
+    wrong = docs.where("doc_id >= 600").where((toxicity.toxicity(F.col("text"), model) >= 0.5).cast("int") != F.col("toxic"))
+    assert wrong.count() <= 3
+
+
 def test_urls_by_rule_and_reputation(spark):
     urls = [(1, "http://A.Example.NET/en/x?y", 0), (2, "ftp://b.net/de/", 0), (3, "https://x.example.com/de/1#t", 0),
             (4, "http://q.org/fr/", 1), (5, None, None), (6, "no scheme", None), (7, "http://net", None), (7, "http://xnet/", None)]
