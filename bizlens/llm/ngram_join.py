@@ -127,6 +127,8 @@ def signatures(shingles: np.ndarray, band: int) -> tuple[np.ndarray, int]:
 
     A set whose shingles fall into too few segments also leaves out one
     shingle each, and if that is still too little, adds each shingle alone.
+    Where the band is matched exactly, others lack such signatures, so this
+    set can spare none of its matches: the excess is -1.
     """
     segments, effort = allocate(band)
     mixed = _mix(shingles)
@@ -144,7 +146,7 @@ def signatures(shingles: np.ndarray, band: int) -> tuple[np.ndarray, int]:
         out.append(_mix((np.repeat(total + salt, count) - mixed)[several]))
     if slack < 0:
         out.append(_mix(mixed + _U((band + 1) << 48)))
-    return np.concatenate(out), slack
+    return np.concatenate(out), slack if effort == 2 or len(out) == 1 else -1
 
 
 def bands(size: int) -> list[int]:

@@ -85,6 +85,17 @@ def test_similar_sets_always_share_a_signature():
             assert own[0] & own[1]
 
 
+def test_similar_sets_in_few_segments_meet(spark):
+    # with these seeds, the 49 shingles of the longer text fall into unusually few segments
+    for seed in (6202, 11569, 30488):
+        draw = random.Random(seed)
+        w = ["w%d" % draw.randrange(10**6) for _ in range(55)]
+        texts = [" ".join(w[:53]), " ".join(w[:43] + w[53:])]
+        assert ngram_join.similar(*(ngram_join.shingles_of(t.encode()) for t in texts))
+        met = ngram_join._candidates(spark.createDataFrame([(t,) for t in texts], "text string"), 8)
+        assert met.select("node").distinct().count() == 2
+
+
 def test_block_comparison_joins_all_similar_components():
     draw = np.random.default_rng(8)
     base = draw.integers(0, 2**63, 140).astype(np.uint64)
