@@ -23,7 +23,7 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.window import Window
@@ -405,36 +405,62 @@ def _compare_apart(apart: DataFrame, sets: DataFrame) -> DataFrame:
         _links_between, "a long, b long")
 
 
-def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Groups of documents connected by links between similar texts.
+def _row_key(id_col: str | Column, text: str | Column) -> Column:
+    """Number that tells rows apart that differ in id or text."""
+    return F.xxhash64(id_col, whole(text))
 
-    Returns one row per row of ``docs``: the id, ``n_shingles``, and
-    ``component_id``, the smallest id that can be reached by links, the row's
-    own included.  NULL, empty and blank texts have no shingles and link with
-    nothing.  Equal texts have equal sets and always link.  Rows that share an
-    id are compared each with its own text.  Other columns aren't read.
-    """
+
+def _grouped(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """Id, key, number of shingles and component of every row of ``docs``; the
+    component is NULL for texts without shingles."""
     texts = docs.select(F.col(id_col).alias("id"), whole(text_col).alias("text"))
-    known = settle(texts.select("id", _describe(F.col("text").cast("binary")).alias("set")).select("id", "set.*"))
+    key = _row_key("id", "text").alias("key")
+    known = settle(texts.select("id", key, _describe(F.col("text").cast("binary")).alias("set"))
+                   .select("id", "key", "set.*"))
     total = known.agg(F.sum("size")).first()[0] or 0
     runs = _candidates(texts, max(8, total // SIGNATURES_IN_A_BUCKET + 1))
     nodes = runs.select("node").distinct()
-    chosen = settle(known.join(nodes, "node", "left_semi").groupBy("node").agg(F.min("id").alias("id")))
-    sets = settle(texts.join(sized(chosen.select("id").distinct()), "id", "left_semi")
+    chosen = settle(known.join(nodes, "node", "left_semi").groupBy("node").agg(F.min("key").alias("key")))
+    sets = settle(texts.select("text", key).join(sized(chosen.select("key").distinct()), "key", "left_semi")
                   .select(_shingle_set(F.col("text").cast("binary")).alias("set")).select("set.*")
                   .dropDuplicates(["node"]))
     label = _linked(runs, sets)
-    grouped = known.join(label, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    return known.join(label, "node", "left").select("id", "key", "size", F.coalesce("component", "node").alias("component"))
+
+
+def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """Groups of documents connected by links between similar texts.
+
+    Returns one row per row of ``docs``: the id, ``n_shingles``, and
+    ``component_id``, the smallest id that can be reached by links, the row's
+    own included.  NULL, empty and blank texts have no shingles and link with
+    nothing.  Equal texts have equal sets and always link.  Rows that share an
+    id, or have none, are compared each with its own text.  Other columns
+    aren't read.
+    """
+    grouped = _grouped(docs, id_col, text_col)
     first = grouped.where("component IS NOT NULL").groupBy("component").agg(F.min("id").alias("first_id"))
     return grouped.join(first, "component", "left").select(
         F.col("id").alias(id_col), F.col("size").alias("n_shingles"), F.coalesce("first_id", "id").alias("component_id"))
 
 
 def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``docs`` with one document of each group, the one with the smallest id."""
-    groups = settle(similar_groups(docs, id_col, text_col))
-    gone = settle(groups.where(F.col("component_id") != F.col(id_col)).select(F.col(id_col).alias("_id")).distinct())
-    return docs.join(sized(gone), docs[id_col] == F.col("_id"), "left_anti")
+    """``docs`` with one document of each group, the one with the smallest id
+    (a NULL id last).  Rows that share an id are told apart by their text; of
+    rows that are equal in both, one stays."""
+    rows = settle(_grouped(docs, id_col, text_col).where("component IS NOT NULL").select("component", "id", "key"))
+    order = F.struct(F.col("id").isNull().alias("no_id"), "id", "key")
+    best = rows.groupBy("component").agg(F.min(order)["key"].alias("best"))
+    judged = rows.join(best, "component").groupBy(F.col("id").alias("_id"), F.col("key").alias("_key")).agg(
+        F.max(F.col("key") == F.col("best")).alias("stays"), F.count("*").alias("rows"))
+    judged = settle(judged.where("NOT stays OR rows > 1"))
+    gone, repeated = (judged.where(w).select("_id", "_key") for w in ("NOT stays", "stays"))
+    same = docs[id_col].eqNullSafe(F.col("_id")) & (_row_key(docs[id_col], docs[text_col]) == F.col("_key"))
+    left = docs.join(sized(gone), same, "left_anti")
+    if repeated.isEmpty():
+        return left
+    once = left.join(sized(repeated), same, "left_semi").dropDuplicates([id_col, text_col])
+    return left.join(sized(repeated), same, "left_anti").unionByName(once)
 
 
 def near_duplicate_report(spark: SparkSession, data_dir: str) -> DataFrame:

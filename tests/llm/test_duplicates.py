@@ -73,6 +73,18 @@ def test_near_groups_equal_all_pairs(spark):
     assert ngram_join.similar_groups(docs.limit(0)).count() == 0
 
 
+def test_near_copies_with_shared_or_missing_ids(spark):
+    draw = random.Random(6)
+    text = lambda: " ".join("w%d" % draw.randrange(10**6) for _ in range(40))
+    a, b, c = text(), text(), text()
+    rows = [(1, a), (2, a + " end"), (2, b), (None, b + " end"), (None, c), (None, c + " end"), (None, c), (None, c + " end"),
+            (None, None), (3, "")]
+    docs = spark.createDataFrame([(*r, "clash", 1) for r in rows], SCHEMA)
+    left = [(r.doc_id, r.text) for r in ngram_join.drop_near_duplicates(docs).collect()]
+    assert len(left) == 5 and {(1, a), (2, b), (None, None), (3, "")} < set(left)
+    assert sum((t or "").startswith(c) for _, t in left) == 1
+
+
 def test_similar_sets_always_share_a_signature():
     draw = np.random.default_rng(4)
     for _ in range(1500):
