@@ -233,7 +233,8 @@ def fit_model(labelled: DataFrame, max_rows: int = TRAINING_ROWS) -> Model:
     weights.
 
     A word that resembles a stem, but isn't spelled like it, is harmless when
-    the labels show it in ordinary texts.  Words that begin with a stem always
+    the labels show it in ordinary texts.  The driver receives all such words
+    of the rows used, however many.  Words that begin with a stem always
     count, in clean texts too, so that the weights can tell quotation from
     abuse.  The weights are fitted on each half of the rows with the harmless
     words of the other half, as unseen texts have lookalikes of their own.
@@ -259,7 +260,7 @@ def fit_model(labelled: DataFrame, max_rows: int = TRAINING_ROWS) -> Model:
         found = map(lexicon.match, column.to_pylist())
         return pa.array([hit is not None and hit[1] > 0 for hit in found], pa.bool_())
 
-    lookalikes = words.where(misspelled("word")).limit(50 * LEXICON_SIZE).collect()
+    lookalikes = words.where(misspelled("word")).collect()
     ordinary = (1 + rows.agg(F.avg("toxic")).first()[0]) / 2  # share of toxic texts halfway from all words to pure insults
 
     def harmless(*halves: int) -> frozenset[str]:

@@ -86,6 +86,15 @@ def test_insults_quoted_in_clean_texts_stay_insults(spark):
     assert wrong.count() <= 3
 
 
+def test_all_lookalikes_in_clean_texts_are_harmless(spark):
+    # Made-up words that begin like a misspelled insult.
+    letters = "abcdefghijklmnop"
+    words = ["crown" + a + b + c + d for a in letters for b in letters for c in letters for d in letters]
+    rows = [(i, " ".join(words[i::60]), 0) for i in range(60)] + [(60 + i, "you clown", 1) for i in range(20)]
+    model = toxicity.fit_model(spark.createDataFrame(rows, "doc_id long, text string, toxic int"))
+    assert len(words) > 50_000 and model.harmless == set(words)
+
+
 def test_urls_by_rule_and_reputation(spark):
     urls = [(1, "http://A.Example.NET/en/x?y", 0), (2, "ftp://b.net/de/", 0), (3, "https://x.example.com/de/1#t", 0),
             (4, "http://q.org/fr/", 1), (5, None, None), (6, "no scheme", None), (7, "http://net", None), (7, "http://xnet/", None)]
