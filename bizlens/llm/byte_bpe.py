@@ -12,7 +12,6 @@ from __future__ import annotations
 import base64
 import os
 import re
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +19,7 @@ import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bizlens.llm.texts import whole
+from bizlens.llm.texts import kept_for_stage, whole
 from bizlens.sources.tables import read_table
 
 # how the vocabulary's authors split text into pieces before encoding
@@ -196,7 +195,7 @@ class Encoder:
         return bytes_of[place].tobytes()
 
 
-@lru_cache(maxsize=2)
+@kept_for_stage
 def _encoder(lines: bytes, pattern: str) -> Encoder:
     return Encoder(Vocabulary.read(lines), pattern)
 

@@ -8,13 +8,14 @@ compared word by word.
 
 from __future__ import annotations
 
-from functools import lru_cache
+from collections.abc import Callable
 
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bizlens.llm.texts import whole, words_of
+from bizlens.llm.texts import kept_for_stage, settle, whole, words_of
 from bizlens.sources.tables import read_table
 
 WINDOW = 10
@@ -91,62 +92,76 @@ def _merged(spans: list[tuple[int, int]]) -> list[dict]:
 class TestItems:
     """The test passages, ready to be searched for.
 
-    They travel to the executors in blocks of about ``BLOCK_BYTES`` of text.
-    An executor holds the tables of one block at a time, so the passages may
-    outgrow its memory; each further block costs a rebuild for each batch of
-    documents.
+    They are searched for in blocks of about ``BLOCK_BYTES`` of text, one pass
+    over the documents for each block.  The driver and the executors hold one
+    block at a time, so the passages may outgrow their memory.
     """
 
     def __init__(self, items: DataFrame, id_col: str = "item_id", text_col: str = "text",
                  window: int = WINDOW) -> None:
         self.window = window
         rows = items.select(F.col(id_col).cast("string").alias("item"), whole(text_col).cast("binary").alias("text"))
-        total = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-        n = 1 + total // BLOCK_BYTES
-        context = items.sparkSession.sparkContext
-        self.blocks = [context.broadcast([(r.item, bytes(r.text)) for r in rows.where(
-            F.pmod(F.xxhash64("text"), F.lit(n)) == k).collect()]) for k in range(n)]
-
-    def occurrences(self, text: Column) -> Column:
-        """Struct of the word count, the word ranges covered by test windows
-        and the sorted ids of the items that they come from."""
-        blocks, window = self.blocks, self.window
-
-        @F.arrow_udf(_TYPE)
-        def search(column: pa.Array) -> pa.Array:
-            texts = [words_of(t.as_buffer().to_pybytes()) if t.is_valid else [] for t in column.cast(pa.binary())]
-            spans: list[list[tuple[int, int]]] = [[] for _ in texts]
-            items: list[set[str]] = [set() for _ in texts]
-            for block in blocks:
-                for table in _searches(block, window):
-                    for k, words in enumerate(texts):
-                        for start, found in table.search(words):
-                            spans[k].append((start, start + table.length))
-                            items[k] |= found
-            return pa.array(({"n_words": len(words), "spans": _merged(s), "items": sorted(i - {None})}
-                             for words, s, i in zip(texts, spans, items)), _ARROW_TYPE)
-
-        return search(text)
-
-
-@lru_cache(maxsize=1)
-def _searches(block, window: int) -> list[WindowSearch]:
+        self.blocks = 1 + (rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // BLOCK_BYTES
+        self.rows = settle(rows) if self.blocks > 1 else rows
+
+    def search(self, docs: DataFrame, one_pass: Callable[[DataFrame, Callable[..., Column]], DataFrame]) -> DataFrame:
+        """``docs`` after ``one_pass`` for each block, which gets the rows so
+        far and a function of a text column (see ``_occurrences``)."""
+        context = self.rows.sparkSession.sparkContext
+        for k in range(self.blocks):
+            part = self.rows.where(F.pmod(F.xxhash64("text"), F.lit(self.blocks)) == k)
+            block = context.broadcast([(r.item, bytes(r.text)) for r in part.collect()])
+            docs = one_pass(docs, _occurrences(block, self.window))
+            if self.blocks > 1:
+                docs = settle(docs)
+                block.destroy()
+        return docs
+
+
+@kept_for_stage
+def _searches(block: Broadcast, window: int) -> list[WindowSearch]:
     return build_searches(block.value, window)
 
 
+def _occurrences(block: Broadcast, window: int) -> Callable[..., Column]:
+    """Function of a text and of what earlier blocks found in it: a struct of
+    the word count, the word ranges covered by test windows, and the sorted
+    ids of the items that they come from."""
+
+    @F.arrow_udf(_TYPE)
+    def search(texts: pa.Array, earlier: pa.Array) -> pa.Array:
+        def found(text: pa.Scalar, before: pa.Scalar) -> dict:
+            words = words_of(text.as_buffer().to_pybytes())
+            known = before.as_py() or {"spans": [], "items": []}
+            spans, items = [(s["start"], s["end"]) for s in known["spans"]], set(known["items"])
+            for table in _searches(block, window):
+                for start, owners in table.search(words):
+                    spans.append((start, start + table.length))
+                    items |= owners
+            return {"n_words": len(words), "spans": _merged(spans), "items": sorted(items - {None})}
+
+        return pa.array(map(found, texts.cast(pa.binary()), earlier), _ARROW_TYPE)
+
+    return lambda text, earlier=F.lit(None).cast(_TYPE): search(whole(text), earlier)
+
+
 def find_test_passages(docs: DataFrame, tests: TestItems, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per row of ``docs``: its id, n_words, spans and items.
 
     NULL and empty texts have no words and contain nothing; so does every
     document when there are no test items.  An item without an id counts as
-    an occurrence but isn't listed.  Other columns aren't read.
+    an occurrence but isn't listed.  Repeated rows are searched each on their
+    own; other columns aren't read.
     """
-    return docs.select(F.col(id_col), tests.occurrences(whole(text_col)).alias("found")).select(id_col, "found.*")
+    rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.lit(None).cast(_TYPE).alias("found"))
+    found = tests.search(rows, lambda rows, occurrences: rows.withColumn("found", occurrences("text", F.col("found"))))
+    return found.select(F.col("id").alias(id_col), "found.*")
 
 
 def drop_contaminated(docs: DataFrame, tests: TestItems, text_col: str = "text") -> DataFrame:
-    """``docs`` without the rows that contain a test window, columns unchanged."""
-    return docs.where(F.size(tests.occurrences(whole(text_col))["spans"]) == 0)
+    """``docs`` without the rows that contain a test window, columns unchanged.
+    Rows with a NULL or empty text stay; so do all when there are no items."""
+    return tests.search(docs, lambda rows, occurrences: rows.where(F.size(occurrences(text_col)["spans"]) == 0))
 
 
 def contamination_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -71,68 +71,78 @@ def family(identifier: str) -> str:
     return max(known, key=len) if known else name
 
 
-def to_postfix(expression: str) -> list[str]:
-    """Shunting-yard: operands and operators of a licence expression in
-    postfix order.  Raises ValueError when it isn't well formed."""
+def read_expression(tokens: list[str]) -> tuple[int, list[str]]:
+    """Shunting-yard over the start of ``tokens``: how many of them form the
+    longest well-formed licence expression, and these in postfix order.
+
+    Reading stops at the first token that doesn't fit.  An exception may only
+    follow the name of a licence.
+    """
     out: list[str] = []
     stack: list[str] = []
-    operand_next = True
-    for token in re.findall(r"[()]|[^\s()]+", expression):
+    end, postfix = 0, (0, [])  # the expression so far: tokens; operands and operators put out, operators to follow
+    last, depth = "", 0        # kind of the last token: name, exception, operator, with, ( or ); brackets open
+    for at, token in enumerate(tokens):
         op = token.lower()
-        if token == "(" and operand_next:
+        operand_next = last in ("", "(", "operator", "with")
+        if token == "(" and operand_next and last != "with":
             stack.append(token)
-        elif token == ")" and not operand_next:
-            while stack and stack[-1] != "(":
-                out.append(stack.pop())
-            if not stack:
-                raise ValueError("unbalanced parenthesis")
-            stack.pop()
-        elif op in _PRECEDENCE and not operand_next:
+            last, depth = token, depth + 1
+        elif token == ")" and not operand_next and depth:
+            while (top := stack.pop()) != "(":
+                out.append(top)
+            last, depth = token, depth - 1
+        elif op in _PRECEDENCE and (last == "name" if op == "with" else not operand_next):
             while stack and _PRECEDENCE.get(stack[-1], 0) >= _PRECEDENCE[op]:
                 out.append(stack.pop())
             stack.append(op)
-            operand_next = True
+            last = "with" if op == "with" else "operator"
         elif op not in _PRECEDENCE and token not in "()" and operand_next:
             out.append(token)
-            operand_next = False
+            last = "exception" if last == "with" else "name"
         else:
-            raise ValueError(f"unexpected {token!r}")
-    if operand_next or "(" in stack:
-        raise ValueError("incomplete expression")
-    return out + stack[::-1]
+            break
+        if last in ("name", "exception", ")") and not depth:
+            end, postfix = at + 1, (len(out), stack[::-1])
+    return end, out[:postfix[0]] + postfix[1]
 
 
-def evaluate(expression: str) -> tuple[list[str], int]:
+def to_postfix(expression: str) -> list[str]:
+    """Operands and operators of a licence expression in postfix order.
+    Raises ValueError when it isn't well formed."""
+    tokens = re.findall(r"[()]|[^\s()]+", expression)
+    end, postfix = read_expression(tokens)
+    if not tokens or end < len(tokens):
+        raise ValueError("incomplete expression" if end == len(tokens) else f"unexpected {tokens[end]!r}")
+    return postfix
+
+
+def evaluate(postfix: list[str]) -> tuple[list[str], int]:
     """Licence families named by an expression and the least obligation that
     satisfies it: ``and`` takes the stricter side, ``or`` the lighter one, and
     a ``with`` exception lightens sharing of the whole to sharing of changes."""
     labels: set[str] = set()
-    stack: list[tuple[str, int]] = []
-    for token in to_postfix(expression):
-        if token not in _PRECEDENCE:
-            stack.append((token, OBLIGATIONS.get(family(token), 4)))
-            continue
-        (right, b), (left, a) = stack.pop(), stack.pop()
+    stack: list[int] = []
+    for at, token in enumerate(postfix):
         if token == "with":
-            stack.append((left, min(a, 2) if a == 3 else a))
-            labels.add(family(left))
-            continue
-        labels.update(family(x) for x in (left, right) if x)
-        stack.append(("", max(a, b) if token == "and" else min(a, b)))
-    last, obligation = stack.pop()
-    return sorted(labels | ({family(last)} if last else set())), obligation
+            stack.pop()  # the exception
+            stack[-1] = min(stack[-1], 2) if stack[-1] == 3 else stack[-1]
+        elif token in _PRECEDENCE:
+            right, left = stack.pop(), stack.pop()
+            stack.append(max(left, right) if token == "and" else min(left, right))
+        else:
+            if postfix[at + 1:at + 2] != ["with"]:
+                labels.add(family(token))
+            stack.append(OBLIGATIONS.get(family(token), 4))
+    return sorted(labels), stack.pop()
 
 
 def _longest_expression(line: str) -> tuple[str, list[str], int] | None:
     """The longest well-formed expression at the start of ``line``."""
-    tokens = re.findall(r"[()]|[A-Za-z0-9][A-Za-z0-9.+:-]*", re.match(r"[\sA-Za-z0-9.+:()-]*", line)[0])
-    for n in range(len(tokens), 0, -1):
-        try:
-            text = " ".join(t.rstrip(".:") for t in tokens[:n])
-            return text, *evaluate(text)
-        except ValueError:
-            continue
-    return None
+    words = re.findall(r"[()]|[A-Za-z0-9][A-Za-z0-9.+:-]*", re.match(r"[\sA-Za-z0-9.+:()-]*", line)[0])
+    tokens = [w.rstrip(".:") for w in words]
+    end, postfix = read_expression(tokens)
+    return (" ".join(tokens[:end]), *evaluate(postfix)) if end else None
 
 
 @lru_cache(maxsize=4)

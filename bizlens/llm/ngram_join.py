@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
-from bizlens.llm.texts import settle, sized, whole
+from bizlens.llm.texts import settle, sized, unused_names, whole
 from bizlens.sources.tables import read_table
 
 SHINGLE_WORDS = 5
@@ -448,14 +448,15 @@ def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
     """``docs`` with one document of each group, the one with the smallest id
     (a NULL id last).  Rows that share an id are told apart by their text; of
     rows that are equal in both, one stays."""
+    other_id, other_key = unused_names(docs, "other_id", "other_key")
     rows = settle(_grouped(docs, id_col, text_col).where("component IS NOT NULL").select("component", "id", "key"))
     order = F.struct(F.col("id").isNull().alias("no_id"), "id", "key")
     best = rows.groupBy("component").agg(F.min(order)["key"].alias("best"))
-    judged = rows.join(best, "component").groupBy(F.col("id").alias("_id"), F.col("key").alias("_key")).agg(
+    judged = rows.join(best, "component").groupBy(F.col("id").alias(other_id), F.col("key").alias(other_key)).agg(
         F.max(F.col("key") == F.col("best")).alias("stays"), F.count("*").alias("rows"))
     judged = settle(judged.where("NOT stays OR rows > 1"))
-    gone, repeated = (judged.where(w).select("_id", "_key") for w in ("NOT stays", "stays"))
-    same = docs[id_col].eqNullSafe(F.col("_id")) & (_row_key(docs[id_col], docs[text_col]) == F.col("_key"))
+    gone, repeated = (judged.where(w).select(other_id, other_key) for w in ("NOT stays", "stays"))
+    same = docs[id_col].eqNullSafe(F.col(other_id)) & (_row_key(docs[id_col], docs[text_col]) == F.col(other_key))
     left = docs.join(sized(gone), same, "left_anti")
     if repeated.isEmpty():
         return left

@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import wraps
+
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -37,8 +41,46 @@ def settle(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def is_small(table: DataFrame, max_rows: int = 1_000_000) -> bool:
+    """Whether a settled table of a few numbers a row may be broadcast."""
+    return table.limit(max_rows + 1).count() <= max_rows
+
+
 def sized(table: DataFrame, max_rows: int = 1_000_000) -> DataFrame:
-    """``table`` with a broadcast hint if it has at most ``max_rows`` rows;
-    beyond that Spark shuffles both sides.  Meant for settled tables of a few
-    numbers a row, which are counted cheaply."""
-    return F.broadcast(table) if table.limit(max_rows + 1).count() <= max_rows else table
+    """``table`` with a broadcast hint if it ``is_small``; beyond that Spark
+    shuffles both sides."""
+    return F.broadcast(table) if is_small(table, max_rows) else table
+
+
+_kept: dict = {}
+_kept_for: int | None = None
+
+
+def kept_for_stage(build: Callable) -> Callable:
+    """Remember what ``build`` returns for its arguments, in each Python
+    worker and for as long as the worker serves one stage.
+
+    Workers outlive the stages they serve, so tables remembered for good would
+    take memory from all later stages.
+    """
+    @wraps(build)
+    def get(*args):
+        global _kept_for
+        context = TaskContext.get()
+        stage = context.stageId() if context else None
+        if stage != _kept_for:
+            _kept.clear()
+            _kept_for = stage
+        key = (build, *args)
+        if key not in _kept:
+            _kept[key] = build(*args)
+        return _kept[key]
+
+    return get
+
+
+def unused_names(table: DataFrame, *names: str) -> list[str]:
+    """``names``, each with enough underscores in front to differ from every
+    column of ``table``."""
+    taken = {c.lower() for c in table.columns}
+    return [next(n for k in range(len(taken) + 1) if (n := "_" * k + name).lower() not in taken) for name in names]

@@ -10,7 +10,9 @@ import pytest
 
 from bizlens.llm import exact_dedup, ngram_join
 
+# extra columns carry names that the operators use inside
 SCHEMA = "doc_id long, text string, kept string, node int"
+CLASHING = "doc_id long, text string, other_id string, _other_id int, squeezed_text int, other_key int, digest int"
 
 
 def squeeze(text):
@@ -41,6 +43,22 @@ def test_exact_groups(spark, rows):
     assert exact_dedup.drop_exact_duplicates(docs.limit(0)).count() == 0
 
 
+def test_extra_columns_may_have_any_name(spark):
+    text = "one two three four five six seven eight nine ten"
+    rows = [(i, t, "clash", i, i, i, i) for i, t in enumerate([text, text, text + " end", "other", None, ""])]
+    docs = spark.createDataFrame([*rows, rows[0]], CLASHING)
+    for drop, left in ((exact_dedup.drop_exact_duplicates, [0, 2, 3, 4]), (ngram_join.drop_near_duplicates, [0, 3, 4, 5])):
+        kept = drop(docs)
+        assert kept.columns == docs.columns
+        assert sorted((r.doc_id, r._other_id, r.digest) for r in kept.collect()) == [(i, i, i) for i in left]
+
+
+def test_only_texts_with_equal_length_and_beginning_are_hashed(spark):
+    rows = [(i, f"{i:06d} text") for i in range(2000)] + [(5000, "000007 text "), (5001, "0000071 tex")]
+    got = exact_dedup.exact_duplicates(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {r.doc_id for r in got.where("digest IS NOT NULL").collect()} == {7, 5000}
+
+
 def shingle_set(text):
     w = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
     return {tuple(w[k:k + 5]) for k in range(len(w) - 4)} if len(w) >= 5 else {tuple(w)} if w else set()

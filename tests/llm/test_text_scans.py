@@ -41,15 +41,26 @@ def test_license_places_equal_a_plain_search(docs):
 
 
 def test_expressions_take_the_lightest_sufficient_obligation():
-    assert licenses.evaluate("MIT OR GPL-3.0-only") == (["gpl", "mit"], 1)
-    assert licenses.evaluate("MIT AND GPL-3.0-only") == (["gpl", "mit"], 3)
-    assert licenses.evaluate("GPL-2.0-only WITH Classpath-exception-2.0") == (["gpl"], 2)
+    value = lambda expression: licenses.evaluate(licenses.to_postfix(expression))
+    assert value("MIT OR GPL-3.0-only") == (["gpl", "mit"], 1)
+    assert value("MIT AND GPL-3.0-only") == (["gpl", "mit"], 3)
+    assert value("GPL-2.0-only WITH Classpath-exception-2.0") == (["gpl"], 2)
+    assert value("MIT AND (Apache-2.0 OR (GPL-3.0-only))") == (["apache", "gpl", "mit"], 1)
     assert licenses.to_postfix("a OR b AND c WITH d") == ["a", "b", "c", "d", "with", "and", "or"]
-    for broken in ("", "AND", "a b", "(a", "a)", "a OR"):
+    for broken in ("", "AND", "a b", "(a", "a)", "a OR", "(a OR b) WITH c", "a WITH b WITH c", "a WITH (b)"):
         with pytest.raises(ValueError):
             licenses.to_postfix(broken)
 
 
+def test_the_longest_expression_behind_a_tag_is_read_in_one_pass():
+    read = licenses._longest_expression
+    assert read("(MIT OR GPL-2.0-only) WITH Classpath-exception-2.0") == ("( MIT OR GPL-2.0-only )", ["gpl", "mit"], 1)
+    assert read("MIT. This file OR that") == ("MIT", ["mit"], 1)
+    assert read("MIT AND (Apache-2.0") == ("MIT", ["mit"], 1)
+    assert read("AND (") is None
+    assert read("MIT or " * 300_000)[1:] == (["mit"], 1) and read("(" * 500_000) is None
+
+
 def plain_spans(text):
     """What regular expressions find from left to right, one kind at a time."""
     luhn = lambda d: sum(sum(divmod(int(c) * (1 + i % 2), 10)) for i, c in enumerate(reversed(d))) % 10 == 0
