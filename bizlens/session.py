@@ -75,3 +75,11 @@ def run_folder(spark: SparkSession, name: str) -> str:
     if ":/" not in path:
         os.makedirs(path, exist_ok=True)
     return path
+
+
+def find_path(spark: SparkSession, pattern: str) -> str | None:
+    """The first path that matches a glob pattern, on any file system that
+    Spark reads; None if there is none."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(pattern)
+    found = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(path)
+    return found[0].getPath().toString() if found else None
