@@ -26,7 +26,7 @@ from bizlens.sources.tables import read_table
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 WORDS_REMEMBERED = 600_000
-NEIGHBOURS_REMEMBERED = 2_000_000
+NEIGHBOURS_REMEMBERED = 1_000_000
 _CUTS = re.compile(r" (?=\w)").split
 _NEVER = 1 << 60
 
@@ -144,14 +144,6 @@ class PrefixEncoding:
         return out[::-1]
 
 
-def _remember(known: dict, text: str, ids: object) -> None:
-    """Keep what was found for a short text, within a fixed number of texts."""
-    if len(text) <= 64:
-        if len(known) >= WORDS_REMEMBERED:
-            known.clear()
-        known[text] = ids
-
-
 class Encoder:
     """Encodes and decodes whole texts; remembers words that return often.
 
@@ -161,30 +153,39 @@ class Encoder:
 
     def __init__(self, vocabulary: Vocabulary, pattern: str) -> None:
         self.vocabulary, self.split = vocabulary, regex.compile(pattern).findall
-        self._words: dict[str, bytes] = {}  # words that follow a space, without it
-        self._pieces: dict[str, list[int]] = {}
-
-    def _piece(self, piece: str) -> list[int]:
-        ids = self._pieces.get(piece)
-        if ids is None:
-            ids = PrefixEncoding(self.vocabulary, piece.encode()).ids()
-            _remember(self._pieces, piece, ids)
-        return ids
+        self._spaced: dict[str, bytes] = {}  # packed ids of what follows a space, the space included
+        self._other: dict[str, bytes] = {}
+
+    def _piece(self, piece: str) -> bytes:
+        """Packed ids of one piece."""
+        known, name = (self._spaced, piece[1:]) if piece[0] == " " else (self._other, piece)
+        packed = known.get(name)
+        if packed is None:
+            packed = np.array(PrefixEncoding(self.vocabulary, piece.encode()).ids(), np.int32).tobytes()
+            self._remember(known, name, packed)
+        return packed
 
-    def _packed(self, stretch: str) -> bytes:
-        """Packed ids of a stretch between two cuts."""
-        return np.array([i for piece in self.split(stretch) for i in self._piece(piece)], np.int32).tobytes()
+    def _remember(self, known: dict[str, bytes], text: str, packed: bytes) -> None:
+        """Keep the ids of a short text, within a fixed number of texts."""
+        if len(text) <= 64:
+            if len(known) >= WORDS_REMEMBERED:
+                known.clear()
+            known[text] = packed
 
     def _word(self, word: str) -> bytes:
-        packed = self._packed(" " + word)
-        _remember(self._words, word, packed)
+        """Packed ids of a stretch that begins with a space, given without it."""
+        pieces = self.split(" " + word)
+        packed = b"".join(map(self._piece, pieces))
+        if len(pieces) > 1:
+            self._remember(self._spaced, word, packed)
         return packed
 
     def encode(self, text: str) -> np.ndarray:
         """Token ids of ``text``."""
         first, *rest = _CUTS(text)
-        known = self._words.get
-        return np.frombuffer(b"".join([self._packed(first), *[known(w) or self._word(w) for w in rest]]), np.int32)
+        known = self._spaced.get
+        return np.frombuffer(b"".join([*map(self._piece, self.split(first)), *[known(w) or self._word(w) for w in rest]]),
+                             np.int32)
 
     def decode(self, ids: np.ndarray) -> bytes:
         """Bytes that ``ids`` stand for."""
