@@ -25,7 +25,7 @@ from bizlens.sources.tables import read_table
 # how the vocabulary's authors split text into pieces before encoding
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-WORDS_REMEMBERED = 600_000
+WORDS_REMEMBERED = 200_000  # of late, and as many from before
 NEIGHBOURS_REMEMBERED = 1_000_000
 _CUTS = re.compile(r" (?=\w)").split
 _NEVER = 1 << 60
@@ -153,39 +153,50 @@ class Encoder:
 
     def __init__(self, vocabulary: Vocabulary, pattern: str) -> None:
         self.vocabulary, self.split = vocabulary, regex.compile(pattern).findall
-        self._spaced: dict[str, bytes] = {}  # packed ids of what follows a space, the space included
-        self._other: dict[str, bytes] = {}
+        self._known: dict[str, bytes] = {}  # packed ids of what follows a space, the space included
+        self._known_before: dict[str, bytes] = {}
+        self._other: dict[str, bytes] = {}  # of pieces without a space
 
     def _piece(self, piece: str) -> bytes:
         """Packed ids of one piece."""
-        known, name = (self._spaced, piece[1:]) if piece[0] == " " else (self._other, piece)
-        packed = known.get(name)
+        spaced = piece[0] == " "
+        name = piece[1:] if spaced else piece
+        packed = (self._known.get(name) or self._known_before.get(name)) if spaced else self._other.get(name)
         if packed is None:
             packed = np.array(PrefixEncoding(self.vocabulary, piece.encode()).ids(), np.int32).tobytes()
-            self._remember(known, name, packed)
+        self._remember(name, packed, spaced)
         return packed
 
-    def _remember(self, known: dict[str, bytes], text: str, packed: bytes) -> None:
-        """Keep the ids of a short text, within a fixed number of texts."""
-        if len(text) <= 64:
-            if len(known) >= WORDS_REMEMBERED:
-                known.clear()
-            known[text] = packed
+    def _remember(self, text: str, packed: bytes, spaced: bool) -> None:
+        """Keep the ids of a short text, within a fixed number of texts.  Words
+        that return in time are never forgotten."""
+        if len(text) > 64:
+            return
+        if spaced:
+            if len(self._known) >= WORDS_REMEMBERED:
+                self._known, self._known_before = {}, self._known
+            self._known[text] = packed
+        else:
+            if len(self._other) >= WORDS_REMEMBERED:
+                self._other = {}
+            self._other[text] = packed
 
     def _word(self, word: str) -> bytes:
         """Packed ids of a stretch that begins with a space, given without it."""
-        pieces = self.split(" " + word)
-        packed = b"".join(map(self._piece, pieces))
-        if len(pieces) > 1:
-            self._remember(self._spaced, word, packed)
+        packed = self._known_before.get(word)
+        if packed is None:
+            pieces = self.split(" " + word)
+            packed = b"".join(map(self._piece, pieces))
+            if len(pieces) == 1:
+                return packed
+        self._remember(word, packed, True)
         return packed
 
-    def encode(self, text: str) -> np.ndarray:
-        """Token ids of ``text``."""
+    def packed(self, text: str) -> bytes:
+        """Token ids of ``text`` as 32-bit integers."""
         first, *rest = _CUTS(text)
-        known = self._spaced.get
-        return np.frombuffer(b"".join([*map(self._piece, self.split(first)), *[known(w) or self._word(w) for w in rest]]),
-                             np.int32)
+        known = self._known.get
+        return b"".join([*map(self._piece, self.split(first)), *[known(w) or self._word(w) for w in rest]])
 
     def decode(self, ids: np.ndarray) -> bytes:
         """Bytes that ``ids`` stand for."""
@@ -217,9 +228,11 @@ class Tokenizer:
         @F.arrow_udf("array<int>")
         def encode(column: pa.Array) -> pa.Array:
             encoder = _encoder(lines.value, pattern)
-            ids = [encoder.encode(t.as_py() or "") for t in column]
-            ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
-            return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([np.empty(0, np.int32), *ids])))
+            ids, ends = bytearray(), [0]
+            for text in column:
+                ids += encoder.packed(text.as_py() or "")
+                ends.append(len(ids) // 4)
+            return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(ids, np.int32)))
 
         return encode(text)
 
