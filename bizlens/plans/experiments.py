@@ -301,62 +301,58 @@ def experiment_portfolio_summary(spark: SparkSession, data_dir: str) -> DataFram
 
 
 # --------------------------------------------------------------------------
-MAX_NEWTON_STEPS = 100
+MAX_NEWTON_STEPS = 200
 ADJUSTED_SCHEMA = "experiment_id string, coef_treatment double, odds_ratio double, wald_p double"
 
 
+def has_finite_fit(arm: np.ndarray, channel: np.ndarray, n: np.ndarray, y: np.ndarray) -> bool:
+    """Whether an additive logistic model of arm and channel has a finite and
+    unique optimum over cells of ``n`` rows with ``y`` conversions.
+
+    A cell without conversions pushes its arm's effect below its channel's, a
+    cell with nothing else pushes it above, and a mixed cell holds the two
+    together.  The optimum is finite if every push is held in a circle, and
+    the arms can be compared if pushes connect them."""
+    nodes = 2 + int(channel.max()) + 1
+    reach = np.eye(nodes, dtype=bool)
+    reach[arm[y < n], 2 + channel[y < n]] = True
+    reach[2 + channel[y > 0], arm[y > 0]] = True
+    for _ in range(nodes.bit_length()):
+        reach = reach @ reach
+    return bool((reach == reach.T).all() and reach[0, 1])
+
+
 def fit_logistic_cells(cells: pd.DataFrame) -> pd.DataFrame:
     """Unpenalised logistic fit of conversion on treatment plus one-hot
     channel (alphabetically first channel as base) for one experiment,
     from binomial cells (treatment, channel, n, conversions).
 
     Returns NULLs when either outcome has under 10 rows or the likelihood
-    has no finite optimum (separation, detected as divergence)."""
+    has no finite optimum (see ``has_finite_fit``)."""
     exp_id = cells["experiment_id"].iloc[0]
-    null = pd.DataFrame([[exp_id, None, None, None]],
-                        columns=["experiment_id", "coef_treatment", "odds_ratio", "wald_p"])
+    answer = lambda *values: pd.DataFrame([[exp_id, *values]],
+                                          columns=["experiment_id", "coef_treatment", "odds_ratio", "wald_p"])
     n = cells["n"].to_numpy(dtype=float)
     y = cells["conv"].to_numpy(dtype=float)
-    if y.sum() < 10 or (n - y).sum() < 10:
-        return null
-    channels = sorted(cells["channel"].dropna().unique().tolist())
-    cols = [np.ones(len(cells)), cells["treat"].to_numpy(dtype=float)]
-    for ch in channels[1:]:
-        cols.append((cells["channel"] == ch).to_numpy(dtype=float))
-    X = np.column_stack(cols)
-    beta = np.zeros(X.shape[1])
-    converged = False
+    arm = cells["treat"].to_numpy(dtype=int)
+    names = sorted(cells["channel"].dropna().unique().tolist())
+    channel = np.array([names.index(c) if c in names else 0 for c in cells["channel"]])
+    if y.sum() < 10 or (n - y).sum() < 10 or not has_finite_fit(arm, channel, n, y):
+        return answer(None, None, None)
+    x = np.column_stack([np.ones(len(cells)), arm, *(channel == k for k in range(1, len(names)))]).astype(float)
+    likelihood = lambda b: float(y @ (x @ b) - n @ np.logaddexp(0, x @ b))
+    information = lambda b: x.T @ (x * (n / (2 + np.exp(x @ b) + np.exp(-x @ b)))[:, None])
+    beta = np.zeros(x.shape[1])
     for _ in range(MAX_NEWTON_STEPS):
-        eta = X @ beta
-        p = 1.0 / (1.0 + np.exp(-eta))
-        grad = X.T @ (y - n * p)
-        W = n * p * (1 - p)
-        H = X.T @ (X * W[:, None])
-        try:
-            step = np.linalg.solve(H, grad)
-        except np.linalg.LinAlgError:
-            return null
+        step = np.linalg.solve(information(beta), x.T @ (y - n / (1 + np.exp(-x @ beta))))
+        now = likelihood(beta)
+        while likelihood(beta + step) < now - 1e-9 * abs(now):  # a full step may overshoot
+            step /= 2
         beta = beta + step
-        if not np.all(np.isfinite(beta)) or np.max(np.abs(beta)) > 30:
-            return null
-        if np.max(np.abs(step)) < 1e-10:
-            converged = True
+        if np.abs(step).max() < 1e-10 * (1 + np.abs(beta).max()):
             break
-    if not converged:
-        return null
-    p = 1.0 / (1.0 + np.exp(-(X @ beta)))
-    H = X.T @ (X * (n * p * (1 - p))[:, None])
-    try:
-        cov = np.linalg.inv(H)
-    except np.linalg.LinAlgError:
-        return null
-    se = math.sqrt(cov[1, 1]) if cov[1, 1] > 0 else float("nan")
-    if not math.isfinite(se) or se == 0:
-        return null
-    b1 = float(beta[1])
-    z = b1 / se
-    return pd.DataFrame([[exp_id, b1, math.exp(b1), math.erfc(abs(z) / math.sqrt(2))]],
-                        columns=["experiment_id", "coef_treatment", "odds_ratio", "wald_p"])
+    effect, error = float(beta[1]), math.sqrt(np.linalg.inv(information(beta))[1, 1])
+    return answer(effect, math.exp(effect), math.erfc(abs(effect / error) / math.sqrt(2)))
 
 
 def experiment_adjusted_effect(spark: SparkSession, data_dir: str) -> DataFrame:

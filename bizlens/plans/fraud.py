@@ -19,7 +19,7 @@ from bizlens.functions import count_when, mean_money, norm_upper, pct, rnd, sum_
 from bizlens.functions import sqltext as sq
 from bizlens.operators.basics import distinct_by, int_spine, with_scalars
 from bizlens.operators.sequence import with_next_row
-from bizlens.session import find_path, run_folder
+from bizlens.session import find_paths, run_folder
 from bizlens.sources import SCHEMAS, read_table, table_path, write_table
 
 SEGMENT_DIMENSIONS = ["time_of_day", "transaction_type", "upi_app", "device_type"]
@@ -588,7 +588,7 @@ def ingest_payments(spark: SparkSession, raw: DataFrame, target: str) -> DataFra
     batch = clean_payments(raw)
     cols = [f.name for f in SCHEMAS["payments"].fields] + ["txn_month"]
     merged = batch
-    if find_path(spark, target):
+    if find_paths(spark, target):
         months = batch.select("txn_month").distinct()
         current = spark.read.parquet(target).join(months, "txn_month", "left_semi")
         merged = current.select(*cols).unionByName(batch.select(*cols)) \

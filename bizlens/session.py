@@ -77,9 +77,8 @@ def run_folder(spark: SparkSession, name: str) -> str:
     return path
 
 
-def find_path(spark: SparkSession, pattern: str) -> str | None:
-    """The first path that matches a glob pattern, on any file system that
-    Spark reads; None if there is none."""
+def find_paths(spark: SparkSession, pattern: str) -> list[str]:
+    """Paths that match a glob pattern, on any file system that Spark reads."""
     path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(pattern)
     found = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(path)
-    return found[0].getPath().toString() if found else None
+    return [status.getPath().toString() for status in found or []]

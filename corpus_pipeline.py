@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bizlens.llm import byte_bpe, decontaminate, exact_dedup, ngram_join, toxicity
-from bizlens.session import find_path, run_folder
+from bizlens.session import find_paths, run_folder
 from bizlens.sources.tables import read_table
 
 
@@ -71,9 +71,9 @@ def run(spark: SparkSession, sf_dir: str, folder: str | None = None) -> DataFram
     folder = folder or run_folder(spark, "corpus")
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        finished = find_path(spark, f"{folder}/{name}-*/_SUCCESS")
+        finished = find_paths(spark, f"{folder}/{name}-*/_SUCCESS")
         if finished:
-            result = finished.removesuffix("/_SUCCESS")
+            result = finished[0].removesuffix("/_SUCCESS")
         else:
             result = f"{folder}/{name}-{uuid.uuid4().hex[:12]}"
             stage(spark, docs, sf_dir).write.parquet(result)

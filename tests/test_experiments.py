@@ -159,3 +159,17 @@ def test_sample_ratio_check_against_python(spark, sf_small):
         assert (r.n_control, r.n_treatment) == (c, t)
         assert abs(r.chi2_stat - chi) < 1e-4
         assert abs(r.p_value - math.erfc(math.sqrt(chi / 2))) < 1e-6
+
+
+def test_adjusted_effect_is_finite_unless_cells_are_separated():
+    names = ["experiment_id", "treat", "channel", "n", "conv"]
+    fit = lambda *cells: ex.fit_logistic_cells(pd.DataFrame([("e", *c) for c in cells], columns=names)).iloc[0]
+    far = fit((0, "app", 431332, 26), (0, "web", 19972, 32), (0, "email", 223, 222),
+              (1, "app", 2594, 29), (1, "web", 10785, 8), (1, "email", 538085, 170))
+    assert np.isfinite([far.coef_treatment, far.odds_ratio, far.wald_p]).all()
+    one_sided = fit((0, "a", 100, 0), (0, "b", 100, 30), (1, "a", 100, 20), (1, "b", 100, 40))
+    assert np.isfinite(one_sided.coef_treatment)
+    for cells in (((0, "a", 100, 0), (1, "a", 100, 20)),                                    # no control converts
+                  ((0, "a", 100, 30), (1, "a", 100, 20), (0, "b", 50, 0), (1, "b", 50, 0)),  # nor a channel
+                  ((0, "a", 100, 30), (1, "b", 100, 20))):                                   # arms never meet
+        assert fit(*cells).isna().tolist() == [False, True, True, True]
