@@ -616,3 +616,51 @@ SELECT DISTINCT transaction_id, "timestamp", sender_id, receiver_id, sender_city
        CAST(date_trunc('month', "timestamp") AS DATE) AS txn_month
 FROM payments
 """
+
+
+# --------------------------------------------------------------------------
+def daily_snapshot(payments: DataFrame) -> DataFrame:
+    """Volumes, fraud and failures of each day and app, from distinct payments."""
+    fraud = F.col("is_fraud") == 1
+    return payments.groupBy(F.to_date("timestamp").alias("txn_date"), "upi_app").agg(
+        F.count(F.lit(1)).alias("txns"), sum_money("amount").alias("total_amount"), count_when(fraud).alias("frauds"),
+        F.coalesce(sum_money("amount", fraud), F.lit(0.0)).alias("fraud_amount"),
+        count_when(norm_upper("transaction_status") == "FAILED").alias("failed"))
+
+
+def refresh_daily_snapshot(spark: SparkSession, batch: DataFrame, out_dir: str) -> DataFrame:
+    """Add a batch of raw payments to the stored ones under ``out_dir`` and
+    recompute the days that it touched, late payments' days included.
+
+    The snapshot is partitioned by day, and only those days are replaced, from
+    the stored payments.  So a batch that is repeated, also after a stop
+    halfway, leaves the same rows."""
+    days = batch.select(F.to_date("timestamp").alias("txn_date")).distinct()
+    months = [r[0] for r in days.select(F.trunc("txn_date", "month")).distinct().collect()]
+    stored = ingest_payments(spark, batch, f"{out_dir}/payments").where(F.col("txn_month").isin(months))
+    touched = stored.join(F.broadcast(days), F.to_date("timestamp") == F.col("txn_date"), "left_semi")
+    target = f"{out_dir}/daily_snapshot"
+    write_table(daily_snapshot(touched).repartition("txn_date"), target, ["txn_date"], keep_other_partitions=True)
+    columns = ["txn_date", "upi_app", "txns", "total_amount", "frauds", "fraud_amount", "failed"]
+    return spark.read.schema(SNAPSHOT_COLUMNS).parquet(target).select(*columns)
+
+
+SNAPSHOT_COLUMNS = ("upi_app string, txns bigint, total_amount double, frauds bigint, fraud_amount double, failed bigint, "
+                    "txn_date date")
+
+
+def payments_daily_snapshot(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The stored snapshot of payments per day and app, brought up to date
+    with the payments of ``data_dir``."""
+    return refresh_daily_snapshot(spark, read_table(spark, data_dir, "payments"),
+                                  out_dir or run_folder(spark, "payments-snapshot"))
+
+
+PAYMENTS_DAILY_SNAPSHOT_SQL = f"""
+WITH p AS (SELECT DISTINCT ON (transaction_id) * FROM payments)
+SELECT CAST("timestamp" AS DATE) AS txn_date, upi_app, count(*) AS txns, sum({sq.cents("amount")}) / 100.0 AS total_amount,
+       count(*) FILTER (WHERE is_fraud = 1) AS frauds,
+       coalesce(sum({sq.cents("amount")}) FILTER (WHERE is_fraud = 1), 0) / 100.0 AS fraud_amount,
+       count(*) FILTER (WHERE upper(trim(transaction_status)) = 'FAILED') AS failed
+FROM p GROUP BY 1, 2
+"""

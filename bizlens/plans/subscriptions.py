@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from bizlens.functions import count_when, half_up_div, ratio_round
 from bizlens.functions import sqltext as sq
+from bizlens.operators.basics import with_scalars
 from bizlens.operators.sequence import with_neighbors
 from bizlens.sources import read_table
 
@@ -196,3 +197,42 @@ SELECT from_plan_id, to_plan_id, transitions,
        {sq.ratio_round("transitions", "sum(transitions) OVER (PARTITION BY from_plan_id)", 1, 100)} AS share_pct, in_year
 FROM g
 """
+
+
+# --------------------------------------------------------------------------
+# price of a plan and the months between its charges
+PRICES = {BASIC: (9.90, 1), PRO_MONTHLY: (19.90, 1), PRO_ANNUAL: (199.00, 12)}
+
+
+def charges(subs: DataFrame, prices: dict[int, tuple[float, int]] = PRICES) -> DataFrame:
+    """Every charge due while a plan runs: on its start date and every one or
+    twelve months after it, on the start date's day or the month's last.
+
+    A plan runs up to the day before the customer's next one, the last plan
+    up to the latest start in the table.  Charges are counted from the start
+    date each time, so a month that is too short doesn't move later ones."""
+    price = F.create_map(*(x for plan, terms in prices.items() for x in (
+        F.lit(plan), F.struct(F.lit(terms[0]).alias("amount"), F.lit(terms[1]).alias("months")))))
+    last_day = subs.agg(F.max("start_date").alias("last_day"))
+    plans = with_scalars(journeys(subs).where(F.col("plan_id").isin(*prices)), last_day).select(
+        "customer_id", "plan_id", "start_date", price[F.col("plan_id")].alias("price"),
+        F.coalesce(F.date_sub("end_date", 1), "last_day").alias("until"))
+    months = F.greatest(F.lit(0), 12 * (F.year("until") - F.year("start_date")) + F.month("until") - F.month("start_date"))
+    due = plans.select("*", F.explode(F.sequence(F.lit(0), months, F.col("price.months"))).alias("month"))
+    return (due.select("customer_id", F.add_months("start_date", F.col("month")).alias("charge_date"), "plan_id",
+                       "price.amount", "until").where("charge_date <= until").drop("until"))
+
+
+def subs_billing_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every charge due from every customer's plan history."""
+    return charges(subscriptions_once(spark, data_dir))
+
+
+SUBS_BILLING_JOB_SQL = f"""WITH {_SQL_J},
+p AS (SELECT customer_id, plan_id, start_date, CASE plan_id WHEN 3 THEN 12 ELSE 1 END AS months,
+             CASE plan_id WHEN 1 THEN 9.90 WHEN 2 THEN 19.90 ELSE 199.00 END::DOUBLE AS amount,
+             coalesce(end_date - 1, (SELECT max(start_date) FROM subscriptions)) AS until FROM j WHERE plan_id IN (1, 2, 3)),
+c AS (SELECT *, unnest(range(0, 1200)) AS k FROM p WHERE until >= start_date)
+SELECT customer_id, CAST(start_date + to_months(CAST(k * months AS INTEGER)) AS DATE) AS charge_date, plan_id, amount
+FROM c WHERE start_date + to_months(CAST(k * months AS INTEGER)) <= until
+"""

@@ -68,6 +68,22 @@ SCHEMAS: dict[str, T.StructType] = {
         ("Ticket_ID", S), ("Date", DT), ("Category", S), ("Priority", S),
         ("Assigned_Agent", S), ("Resolution_Time_Hrs", D), ("Status", S),
         ("CSAT_Score", I), ("SLA_Target_Hrs", I), ("SLA_Met", S)),
+    # pizza orders with the runner's record as typed
+    "pizza_orders": _schema(
+        ("order_id", L), ("customer_id", L), ("order_time", TS),
+        ("pizzas", T.ArrayType(_schema(
+            ("pizza_name", S), ("recipe", S), ("exclusions", S), ("extras", S)))),
+        ("runner_id", L), ("runner_since", DT), ("pickup_time", S),
+        ("distance", S), ("duration", S), ("cancellation", S), ("rating", I)),
+    "weekly_sales": _schema(
+        ("week_date", S), ("outlet_id", L), ("region", S), ("platform", S),
+        ("segment", S), ("customer_type", S), ("transactions", I), ("sales", L)),
+    "salary_survey": _schema(
+        ("employee_id", S), ("gender", S), ("age", I), ("city", S),
+        ("company_type", S), ("industry", S), ("job_role", S),
+        ("experience_years", I), ("education", S), ("remote_work", S),
+        ("base_salary", D), ("bonus", D), ("total_pay", D)),
+    "listing_pages": _schema(("page_id", L), ("platform", S), ("html", S)),
     # star-schema tables used as stand-ins by several domains
     "region": _schema(("r_regionkey", I), ("r_name", S)),
     "nation": _schema(("n_nationkey", I), ("n_name", S), ("n_regionkey", I)),
