@@ -2,7 +2,10 @@
 published scoring example."""
 
 import datetime as dt
+import itertools
 import os
+import random
+from collections import Counter
 
 import pytest
 
@@ -43,13 +46,11 @@ def test_score_example(spark):
     assert (r.retention_pct, r.migration_pct, r.rider_pct, r.ci_pct, r.referral_pct) == (80.0, 65.0, 80.0, 84.0, 80.0)
 
 
-def test_triple_pruning_keeps_the_answer(spark):
-    # made-up baskets: (1,2,3) appears in three baskets, every other triple
-    # in fewer; a big basket must contribute all of its triples
-    rows = [(o, p) for o, ps in [(1, [1, 2, 3]), (2, [1, 2, 3, 4]), (3, [5, 1, 2, 3, 6, 7, 8]),
-                                 (4, [4, 5, 6]), (5, [9, 10]), (6, [4, 5, 6, 9])] for p in ps]
-    df = spark.createDataFrame(rows, "l_orderkey long, l_partkey long")
-    baskets = df.groupBy("l_orderkey").agg(__import__("pyspark.sql.functions", fromlist=["x"])
-                                           .array_sort(__import__("pyspark.sql.functions", fromlist=["x"])
-                                                       .collect_list("l_partkey")).alias("items"))
-    assert rt.basket_triples(baskets).count() == 1 + 4 + 35 + 1 + 4
+def test_frequent_triples_equal_counting_all(spark):
+    draw = random.Random(1)
+    baskets = {b: {draw.randint(1, 9) for _ in range(draw.randint(1, 6))} for b in range(80)} | {100: set(range(1, 40))}
+    counts = Counter(t for items in baskets.values() for t in itertools.combinations(sorted(items), 3))
+    lines = spark.createDataFrame([(b, i) for b, items in baskets.items() for i in items], "l_orderkey long, l_partkey long")
+    for least in (0, 4, 10**6):
+        got = rt.frequent_triples(lines, spark.createDataFrame([(least,)], "lb long")).collect()
+        assert {tuple(r)[:3]: r.baskets for r in got} == {t: n for t, n in counts.items() if n >= least}
