@@ -105,6 +105,11 @@ def product_cards(pages: DataFrame, card: str = "product-card", name: str = "pro
                         parse_price(F.col("price")).alias("price")).where("price IS NOT NULL")
 
 
+def listing_extraction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Name and price of every complete product card of the stored pages."""
+    return product_cards(read_table(spark, data_dir, "listing_pages"))
+
+
 def compare_prices(cards: DataFrame) -> DataFrame:
     """Prices of each product on each platform, and how far its mean lies
     above that of the cheapest platform."""
@@ -119,5 +124,5 @@ def listing_price_job(spark: SparkSession, data_dir: str, out_dir: str | None =
     """Publish every product card of the stored pages under ``out_dir``, and
     compare prices between platforms."""
     target = f"{out_dir or run_folder(spark, 'listings')}/cards"
-    write_table(product_cards(read_table(spark, data_dir, "listing_pages")), target)
+    write_table(listing_extraction(spark, data_dir), target)
     return compare_prices(spark.read.parquet(target))

@@ -5,18 +5,21 @@ industry, job_role, experience_years int, education, base_salary_lpa,
 bonus_lpa, total_ctc_lpa (doubles, lakh per annum), remote_work.
 
 Group statistics are single grouped aggregates; exact medians and
-percentiles are selected in two passes per group (``exact_quantiles``), so
-no group's values are buffered whole.
+percentiles are selected by counting (``exact_quantiles``), so no group's
+values are buffered whole.
 Ranks and shares run over the aggregated rows, never over employees.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from bizlens.functions import rnd
+from bizlens.functions import count_when, rnd
+from bizlens.operators.basics import distinct_by
 from bizlens.operators.quantiles import exact_quantiles, null_safe_join
+from bizlens.session import run_folder
+from bizlens.sources import read_table, write_table
 
 EXPERIENCE_BANDS = [(0, 0, "0"), (1, 2, "1-2"), (3, 5, "3-5"), (6, 10, "6-10"), (11, 15, "11-15")]
 
@@ -134,3 +137,69 @@ def gap_over_career(salaries: DataFrame, a: str = "Male", b: str = "Female") ->
     return g.select("job_role", "experience_years", rnd("ma", 2).alias(f"mean_{a.lower()}"),
                     rnd("mb", 2).alias(f"mean_{b.lower()}"), _gap(F.col("ma"), F.col("mb")).alias("gap_pct"),
                     rnd(F.sum(diff).over(w), 2).alias("cumulative_gap_lpa"))
+
+
+# --------------------------------------------------------------------------
+def employees(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The salary survey, each employee once, with the columns above."""
+    return (distinct_by(read_table(spark, data_dir, "salary_survey"), "employee_id")
+            .withColumnsRenamed({"base_salary": "base_salary_lpa", "bonus": "bonus_lpa", "total_pay": "total_ctc_lpa"}))
+
+
+def pay_matrix(salaries: DataFrame, row: str = "job_role", column: str = "industry") -> DataFrame:
+    """Employees and mean total pay for every pair of a ``row`` and a
+    ``column`` value, also for pairs that nobody holds."""
+    held = salaries.groupBy(row, column).agg(F.count(F.lit(1)).alias("employees"), F.avg("total_ctc_lpa").alias("avg_pay"))
+    every = held.select(row).distinct().crossJoin(F.broadcast(held.select(column).distinct()))  # a few names each
+    return null_safe_join(every, held, [row, column], "left").select(
+        row, column, F.coalesce("employees", F.lit(0)).alias("employees"), "avg_pay")
+
+
+def pay_report_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Publish the gender gap per role and pay by city and role, by experience
+    and by education under ``out_dir``; returns the role by industry matrix."""
+    out = out_dir or run_folder(spark, "pay")
+    write_table(employees(spark, data_dir), f"{out}/employees")
+    staff = spark.read.parquet(f"{out}/employees")
+    for name, table in {"gender_gap": pay_gap(staff), "city_and_role": pay_distribution(staff),
+                        "experience": experience_curve(staff), "education": premium(staff, "education")}.items():
+        write_table(table, f"{out}/{name}")
+    return pay_matrix(staff)
+
+
+PAY_REPORT_JOB_SQL = """
+WITH s AS (SELECT DISTINCT ON (employee_id) * FROM salary_survey),
+g AS (SELECT * FROM (SELECT DISTINCT job_role FROM s), (SELECT DISTINCT industry FROM s))
+SELECT job_role, industry, count(employee_id) AS employees, avg(total_pay) AS avg_pay
+FROM g LEFT JOIN s USING (job_role, industry) GROUP BY ALL
+"""
+
+
+# --------------------------------------------------------------------------
+def box_plot(salaries: DataFrame, by: str = "city") -> DataFrame:
+    """Quartiles, whiskers and outliers of total pay per group.  Whiskers end
+    at the last values within one and a half times the quartiles' distance."""
+    pay = F.col("total_ctc_lpa")
+    quartiles = exact_quantiles(salaries, "total_ctc_lpa", [0.25, 0.5, 0.75], by=[by]).toDF(by, "p25", "median", "p75")
+    reach = 1.5 * (F.col("p75") - F.col("p25"))
+    inside = (pay >= F.col("p25") - reach) & (pay <= F.col("p75") + reach)
+    return null_safe_join(salaries.select(by, pay), quartiles, [by], "left").groupBy(by, "p25", "median", "p75").agg(
+        F.count(F.lit(1)).alias("employees"), F.min(F.when(inside, pay)).alias("whisker_low"),
+        F.max(F.when(inside, pay)).alias("whisker_high"), count_when(~inside).alias("outliers"),
+    ).select(by, "employees", "p25", "median", "p75", "whisker_low", "whisker_high", "outliers")
+
+
+def pay_box_plot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The box plot of pay by city as a table."""
+    return box_plot(employees(spark, data_dir))
+
+
+PAY_BOX_PLOT_SQL = """
+WITH s AS (SELECT DISTINCT ON (employee_id) * FROM salary_survey),
+q AS (SELECT city, quantile_cont(total_pay, 0.25) AS p25, median(total_pay) AS median, quantile_cont(total_pay, 0.75) AS p75
+      FROM s GROUP BY city),
+i AS (SELECT *, total_pay BETWEEN p25 - 1.5 * (p75 - p25) AND p75 + 1.5 * (p75 - p25) AS inside FROM s JOIN q USING (city))
+SELECT city, count(*) AS employees, p25, median, p75, min(total_pay) FILTER (WHERE inside) AS whisker_low,
+       max(total_pay) FILTER (WHERE inside) AS whisker_high, count(*) FILTER (WHERE NOT inside) AS outliers
+FROM i GROUP BY city, p25, median, p75
+"""

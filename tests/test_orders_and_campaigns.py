@@ -1,4 +1,4 @@
-"""Campaigns, kitchen tickets, billing, snapshots, weekly sales and listing
+"""Campaigns, kitchen tickets, billing, snapshots, weekly sales, pay and listing
 prices: against SQL over the given tables, and on rows made up for a rule."""
 
 import datetime as dt
@@ -8,7 +8,7 @@ import tempfile
 import pytest
 
 from bizlens.operators.intervals import at_time, disjoint_pieces
-from bizlens.plans import attribution, fraud, kitchen, listings, subscriptions, weekly
+from bizlens.plans import attribution, fraud, kitchen, listings, pay, subscriptions, weekly
 from bizlens.sources import read_table
 from tests.oracle import assert_same
 
@@ -23,6 +23,8 @@ QUERIES = [
     (fraud.payments_daily_snapshot, fraud.PAYMENTS_DAILY_SNAPSHOT_SQL),
     (weekly.weekly_sales_report_job, weekly.WEEKLY_SALES_REPORT_JOB_SQL),
     (weekly.weekly_impact_by_year, weekly.WEEKLY_IMPACT_BY_YEAR_SQL),
+    (pay.pay_report_job, pay.PAY_REPORT_JOB_SQL),
+    (pay.pay_box_plot, pay.PAY_BOX_PLOT_SQL),
 ]
 
 
