@@ -6,7 +6,7 @@ from collections.abc import Callable
 from functools import wraps
 
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bizlens.session import checkpoint_root
@@ -34,6 +34,15 @@ def whole(text: str | Column) -> Column:
     return F.coalesce(F.col(text) if isinstance(text, str) else text, F.lit(""))
 
 
+def limit_batches(spark: SparkSession, size: int = 4 << 20) -> None:
+    """Hand texts to Python workers in batches of about ``size`` bytes, unless
+    the session has a setting of its own.  Spark's default suits narrow rows;
+    with long texts each batch is held several times over on both sides."""
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    if spark.conf.get(setting, None) is None:
+        spark.conf.set(setting, str(size))
+
+
 def settle(df: DataFrame) -> DataFrame:
     """Write ``df`` to the session's checkpoint folder and read it from there,
     so that later steps neither recompute it nor depend on lost executors."""
