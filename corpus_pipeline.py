@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bizlens.llm import byte_bpe, decontaminate, exact_dedup, ngram_join, toxicity
+from bizlens.llm.texts import limit_batches
 from bizlens.session import find_paths, run_folder
 from bizlens.sources.tables import read_table
 
@@ -43,11 +44,13 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def drop_test_material(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that hold no passage of the benchmark; all, if that is empty."""
+    limit_batches(spark)
     return decontaminate.drop_contaminated(docs, decontaminate.TestItems(read_table(spark, sf_dir, "benchmark")))
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of each document; an empty text has none."""
+    limit_batches(spark)
     return byte_bpe.encode_documents(docs, byte_bpe.default_tokenizer(spark))
 
 
