@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from bizlens.functions import count_when, mean_money, norm_lower, ratio_round
 from bizlens.functions import sqltext as sq
+from bizlens.operators.basics import with_scalars
 from bizlens.session import run_folder
 from bizlens.sources import SCHEMAS, read_table, table_path, write_table
 
@@ -284,3 +285,93 @@ SELECT us AS users_first_success, uf AS users_first_fail,
        round(coalesce(rs * 100.0 / nullif(us, 0), 0) - coalesce(rf * 100.0 / nullif(uf, 0), 0), 1) AS gap_pts
 FROM c
 """
+
+
+# --------------------------------------------------------------------------
+def cohort_retention(activity: DataFrame) -> DataFrame:
+    """Share of the users who signed up in a month that transact in that month
+    and in each later one, up to the latest month with a transaction.
+
+    A user signed up on the earliest of their sign-up dates.  Every
+    transaction counts, failed ones too, but none from before the sign-up
+    month.  Months in which nobody of a cohort was active have a row too."""
+    users = activity.groupBy("user_id").agg(
+        F.trunc(F.min("signup_date"), "month").alias("cohort_month"),
+        F.collect_set(F.trunc("transaction_date", "month")).alias("months"))  # no more than the calendar has
+    month_no = lambda month: F.months_between(month, "cohort_month").cast("int")
+    active = users.select("cohort_month", F.explode("months").alias("month")).where("month >= cohort_month").groupBy(
+        "cohort_month", month_no(F.col("month")).alias("month_no")).agg(F.count(F.lit(1)).alias("active_users"))
+    last = activity.agg(F.trunc(F.max("transaction_date"), "month").alias("last"))
+    cohorts = with_scalars(users.groupBy("cohort_month").agg(F.count(F.lit(1)).alias("users")), last).where("cohort_month <= last")
+    every = cohorts.select("cohort_month", F.explode(F.sequence(F.lit(0), month_no(F.col("last")))).alias("month_no"), "users")
+    return every.join(active, ["cohort_month", "month_no"], "left").fillna(0, ["active_users"]).select(
+        "cohort_month", "month_no", "users", "active_users", (100 * F.col("active_users") / F.col("users")).alias("retention_pct"))
+
+
+def funnel_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Retention of each sign-up month's users, month by month."""
+    return cohort_retention(read_table(spark, data_dir, "user_activity"))
+
+
+FUNNEL_COHORT_RETENTION_SQL = """
+WITH u AS (SELECT user_id, date_trunc('month', min(signup_date)) AS cohort FROM user_activity GROUP BY user_id),
+n AS (SELECT cohort, count(*) AS users FROM u GROUP BY cohort),
+m AS (SELECT cohort, users, unnest(generate_series(cohort, (SELECT max(transaction_date) FROM user_activity), INTERVAL 1 MONTH)) AS month
+      FROM n),
+a AS (SELECT cohort, date_trunc('month', transaction_date) AS month, count(DISTINCT user_id) AS active
+      FROM user_activity JOIN u USING (user_id) GROUP BY ALL)
+SELECT CAST(cohort AS DATE) AS cohort_month, CAST(date_diff('month', cohort, month) AS INT) AS month_no, users,
+       coalesce(active, 0) AS active_users, 100.0 * coalesce(active, 0) / users AS retention_pct
+FROM m LEFT JOIN a USING (cohort, month)
+"""
+
+
+# --------------------------------------------------------------------------
+REMINDER_AFTER, CASHBACK_AFTER, RETURN_WITHIN = 1, 3, 30  # days after a failed first transaction
+
+
+def nudges(activity: DataFrame) -> DataFrame:
+    """Messages to users whose first transaction did not succeed: a reminder,
+    and a cashback offer if they have stayed away until then.
+
+    Repeated rows count once.  Of several rows on the first day, the first by
+    type, amount and status counts.  Messages due after the latest
+    transaction of the table are left to a later run."""
+    once = activity.distinct().withColumn("status", norm_lower("status"))
+    days = once.groupBy("user_id", "transaction_date").agg(
+        F.count(F.lit(1)).alias("rows"), F.min(F.struct("transaction_type", "amount_inr", "status")).alias("first"))
+    # a user has at most one entry for each day of the calendar
+    users = days.groupBy("user_id").agg(F.array_sort(F.collect_list(F.struct("transaction_date", "rows", "first"))).alias("days"))
+    first = F.col("days")[0]
+    again = F.when(first["rows"] > 1, first["transaction_date"]).otherwise(F.get("days", F.lit(1))["transaction_date"])
+    failed = users.select("user_id", first["transaction_date"].alias("failed_on"), first["first"].alias("first"), again.alias("again")).where(
+        ~F.col("first.status").eqNullSafe("success"))
+    back_by = lambda days: F.coalesce(F.col("again") <= F.date_add("failed_on", days), F.lit(False))
+    message = lambda name, days: F.struct(F.lit(name).alias("message"), F.date_add("failed_on", days).alias("send_date"))
+    due = F.when(back_by(CASHBACK_AFTER), F.array(message("reminder", REMINDER_AFTER))).otherwise(
+        F.array(message("reminder", REMINDER_AFTER), message("cashback", CASHBACK_AFTER)))
+    sent = failed.select("user_id", F.inline(due), "first.transaction_type", "first.amount_inr", back_by(RETURN_WITHIN).alias("returned"))
+    return with_scalars(sent, activity.agg(F.max("transaction_date").alias("today"))).where("send_date <= today").drop("today")
+
+
+def funnel_nudge_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the re-engagement messages under ``out_dir``, in place of those
+    of an earlier run, and return them."""
+    path = f"{out_dir or run_folder(spark, 'nudges')}/messages"
+    messages = nudges(read_table(spark, data_dir, "user_activity"))
+    write_table(messages, path)
+    return spark.read.schema(messages.schema).parquet(path)
+
+
+FUNNEL_NUDGE_JOB_SQL = """
+WITH r AS (SELECT DISTINCT * FROM user_activity),
+o AS (SELECT *, lower(trim(status)) AS outcome, row_number() OVER (PARTITION BY user_id ORDER BY transaction_date,
+             transaction_type NULLS FIRST, amount_inr NULLS FIRST, lower(trim(status)) NULLS FIRST) AS n FROM r),
+f AS (SELECT a.*, b.transaction_date AS again FROM o a LEFT JOIN o b ON a.user_id = b.user_id AND b.n = 2
+      WHERE a.n = 1 AND a.outcome IS DISTINCT FROM 'success'),
+m AS (SELECT *, 'reminder' AS message, transaction_date + 1 AS send_date FROM f
+      UNION ALL SELECT *, 'cashback', transaction_date + 3 FROM f WHERE again IS NULL OR again > transaction_date + 3)
+SELECT user_id, message, CAST(send_date AS DATE) AS send_date, transaction_type, amount_inr,
+       coalesce(again <= transaction_date + 30, false) AS returned
+FROM m WHERE send_date <= (SELECT max(transaction_date) FROM user_activity)
+"""

@@ -10,13 +10,14 @@ history never lands in one task whole.
 from __future__ import annotations
 
 import datetime as dt
+import math
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from bizlens.functions import count_when, half_up_div, ratio_round
 from bizlens.functions import sqltext as sq
-from bizlens.operators.basics import with_scalars
+from bizlens.operators.basics import month_spine, with_scalars
 from bizlens.operators.sequence import with_neighbors
 from bizlens.sources import read_table
 
@@ -236,3 +237,56 @@ c AS (SELECT *, unnest(range(0, 1200)) AS k FROM p WHERE until >= start_date)
 SELECT customer_id, CAST(start_date + to_months(CAST(k * months AS INTEGER)) AS DATE) AS charge_date, plan_id, amount
 FROM c WHERE start_date + to_months(CAST(k * months AS INTEGER)) <= until
 """
+
+
+# --------------------------------------------------------------------------
+def revenue_movement(subs: DataFrame, prices: dict[int, tuple[float, int]] = PRICES) -> DataFrame:
+    """Monthly recurring revenue at the start and end of every month, and the
+    new, expanded, contracted and churned revenue between them.
+
+    ``prices`` holds price and months paid for by plan; other plans bring
+    nothing.  A customer who comes back counts as new.  A month's end sees the
+    last plan begun by then, of several begun on one day the highest.  Values
+    are summed in whole parts of a cent, so the columns add up exactly."""
+    parts = 100 * math.lcm(*(months for _, months in prices.values()))
+    value = F.lit(0).cast("long")
+    for plan, (price, months) in prices.items():
+        value = F.when(F.col("plan_id") == plan, F.lit(round(price * 100) * parts // 100 // months)).otherwise(value)
+    ends = subs.groupBy("customer_id", F.trunc("start_date", "month").alias("month_start")).agg(
+        F.max(F.struct("start_date", "plan_id"))["plan_id"].alias("plan_id")).select("customer_id", "month_start", value.alias("now"))
+    # a customer has at most one row for each month of the calendar
+    before = F.lag("now", 1, 0).over(Window.partitionBy("customer_id").orderBy("month_start"))
+    change, was = F.col("now") - F.col("was"), F.col("was")
+    total = lambda when, amount: F.sum(F.when(when, amount).otherwise(0))
+    moved = ends.withColumn("was", before).groupBy("month_start").agg(
+        total((was == 0) & (change > 0), change).alias("new_revenue"), total((was > 0) & (change > 0), change).alias("expansion"),
+        total((change < 0) & (F.col("now") > 0), -change).alias("contraction"),
+        total((change < 0) & (F.col("now") == 0), -change).alias("churned"))
+    months = month_spine(subs.agg(F.trunc(F.min("start_date"), "month").alias("lo"), F.trunc(F.max("start_date"), "month").alias("hi")),
+                         "lo", "hi")
+    every = months.join(moved, "month_start", "left").fillna(0)
+    net = F.col("new_revenue") + F.col("expansion") - F.col("contraction") - F.col("churned")
+    every = every.withColumn("closing", F.sum(net).over(Window.orderBy("month_start"))).withColumn("opening", F.col("closing") - net)
+    return every.select("month_start", *((F.col(c) / parts).alias(c) for c in (
+        "opening", "new_revenue", "expansion", "contraction", "churned", "closing")))
+
+
+def subs_revenue_movement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recurring revenue per month and what moved it."""
+    return revenue_movement(read_table(spark, data_dir, "subscriptions"))
+
+
+SUBS_REVENUE_MOVEMENT_SQL = """
+WITH m AS (SELECT CAST(unnest(generate_series(date_trunc('month', min(start_date)), max(start_date), INTERVAL 1 MONTH)) AS DATE)
+                  AS month_start FROM subscriptions),
+v AS (SELECT month_start, c.customer_id,
+             (SELECT CASE arg_max(plan_id, (start_date, plan_id)) WHEN 1 THEN 9.9::DOUBLE WHEN 2 THEN 19.9 WHEN 3 THEN 199 / 12.0 ELSE 0 END
+              FROM subscriptions s WHERE s.customer_id = c.customer_id AND s.start_date < month_start + INTERVAL 1 MONTH) AS now
+      FROM m, (SELECT DISTINCT customer_id FROM subscriptions) c),
+w AS (SELECT *, lag(now, 1, 0) OVER (PARTITION BY customer_id ORDER BY month_start) AS was FROM v)
+SELECT month_start, sum(was) AS opening, coalesce(sum(now) FILTER (WHERE was = 0), 0) AS new_revenue,
+       coalesce(sum(now - was) FILTER (WHERE was > 0 AND now > was), 0) AS expansion,
+       coalesce(sum(was - now) FILTER (WHERE now > 0 AND now < was), 0) AS contraction,
+       coalesce(sum(was) FILTER (WHERE now = 0), 0) AS churned, sum(now) AS closing
+FROM w GROUP BY month_start
+"""

@@ -15,6 +15,8 @@ CASES = [
     (fu.funnel_feature_adoption, fu.FUNNEL_FEATURE_ADOPTION_SQL),
     (fu.funnel_cohort_comparison, fu.FUNNEL_COHORT_COMPARISON_SQL),
     (fu.funnel_retention_by_first_outcome, fu.FUNNEL_RETENTION_BY_FIRST_OUTCOME_SQL),
+    (fu.funnel_cohort_retention, fu.FUNNEL_COHORT_RETENTION_SQL),
+    (fu.funnel_nudge_job, fu.FUNNEL_NUDGE_JOB_SQL),
 ]
 
 
@@ -35,3 +37,16 @@ def test_active_window_edges(spark):
         "user_id", "to_date(d) AS transaction_date")
     got = {r.user_id: r.is_active for r in fu.active_users(df).collect()}
     assert got == {"u1": True, "u2": False, "u3": True}
+
+
+def test_nudges_depend_on_when_users_return(spark):
+    # made-up users whose first transaction failed; they return on the given day of January, u5 on the same day
+    rows = [("u1", 1, "Failed "), ("u2", 1, "failed"), ("u2", 4, "success"), ("u3", 1, "failed"), ("u3", 5, "failed"),
+            ("u4", 1, " Success"), ("u5", 1, "failed"), ("u5", 1, "success"), ("u6", 30, "failed"), ("u7", 31, "success")]
+    df = spark.createDataFrame([(u, f"2025-01-{d:02}", "UPI", 5.0, s) for u, d, s in rows + rows[:1]],
+                               "user_id string, d string, transaction_type string, amount_inr double, status string")
+    got = {(r.user_id, r.message): (r.send_date.day, r.returned)
+           for r in fu.nudges(df.selectExpr("user_id", "to_date(d) AS transaction_date", "transaction_type", "amount_inr", "status")).collect()}
+    assert got == {("u1", "reminder"): (2, False), ("u1", "cashback"): (4, False), ("u2", "reminder"): (2, True),
+                   ("u3", "reminder"): (2, True), ("u3", "cashback"): (4, True), ("u5", "reminder"): (2, True),
+                   ("u6", "reminder"): (31, False)}

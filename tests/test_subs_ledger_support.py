@@ -18,6 +18,7 @@ CASES = [
     (sb.subs_plan_starts, sb.SUBS_PLAN_STARTS_SQL),
     (sb.subs_time_to_annual, sb.SUBS_TIME_TO_ANNUAL_SQL),
     (sb.subs_transitions, sb.SUBS_TRANSITIONS_SQL),
+    (sb.subs_revenue_movement, sb.SUBS_REVENUE_MOVEMENT_SQL),
     (lg.ledger_txn_summary, lg.LEDGER_TXN_SUMMARY_SQL),
     (lg.ledger_monthly_active, lg.LEDGER_MONTHLY_ACTIVE_SQL),
     (lg.ledger_closing_balances, lg.LEDGER_CLOSING_BALANCES_SQL),
@@ -63,3 +64,14 @@ def test_journey_positions_across_buckets(spark):
     assert [r.prev_plan_id for r in got] == [None, 0, 1, 2, 3]
     assert [r.next_plan_id for r in got] == [1, 2, 3, 4, None]
     assert got[1].days_held == 60 and got[4].end_date is None
+
+
+def test_revenue_movement_adds_up(spark):
+    rows = [(1, "2024-01-05", 0), (1, "2024-01-12", 1), (1, "2024-03-01", 2), (1, "2024-05-31", 3), (1, "2024-06-30", 4),
+            (2, "2024-01-01", 1), (2, "2024-01-01", 2), (2, "2024-03-10", 4), (2, "2024-06-01", 1), (2, "2024-06-01", 1)]
+    subs = spark.createDataFrame(rows, "customer_id long, d string, plan_id int").selectExpr("customer_id", "plan_id", "to_date(d) AS start_date")
+    got = [tuple(r)[1:] for r in sb.revenue_movement(subs).orderBy("month_start").collect()]
+    year = 199 / 12
+    assert got == [pytest.approx(want) for want in [
+        (0, 29.8, 0, 0, 0, 29.8), (29.8, 0, 0, 0, 0, 29.8), (29.8, 0, 10, 0, 19.9, 19.9), (19.9, 0, 0, 0, 0, 19.9),
+        (19.9, 0, 0, 19.9 - year, 0, year), (year, 9.9, 0, 0, year, 9.9)]]
