@@ -58,6 +58,19 @@ def test_frequent_triples_equal_counting_all(spark):
         assert {tuple(r)[:3]: r.baskets for r in got} == {t: n for t, n in counts.items() if n >= least}
 
 
+def test_commonest_triples_where_some_or_none_repeat(spark):
+    baskets = {("a", 1): [1, 2, 3, 4], ("a", 2): [2, 3, 4], ("a", None): [1, 2, 3], ("b", 3): [5, 6, 7, 8], ("b", 4): [5, 6], ("c", 5): [1, 2]}
+    lines = spark.createDataFrame([(g, b, i) for (g, b), items in baskets.items() for i in items],
+                                  "month string, l_orderkey long, l_partkey long")
+    least = spark.createDataFrame([("a", 1), ("b", 1)], "month string, lb long")
+    unrepeated = {("b", *t, 1) for t in itertools.combinations([5, 6, 7, 8], 3)}
+    got = rt.commonest_triples(lines, least, ["month"])
+    assert {tuple(r) for r in got.collect()} == {("a", 2, 3, 4, 2)} | unrepeated and got.count() == 5
+    # the same without groups
+    once = rt.commonest_triples(lines.where("month = 'b'").drop("month"), least.select("lb").limit(1))
+    assert {("b", *r) for r in once.collect()} == unrepeated
+
+
 def test_monthly_receipts_by_hand(spark, tmp_path):
     day = dt.datetime
     orders = [(1, 2, day(2025, 1, 31, 23)), (2, 3, day(2025, 1, 1)), (3, 4, day(2025, 2, 1)), (4, 5, None)]
