@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from bizlens.operators.quantiles import exact_quantiles, null_safe_join
-from bizlens.plans.retail import frequent_triples
+from bizlens.plans.retail import commonest_triples
 from bizlens.session import run_folder
 from bizlens.sources import read_table, write_table
 
@@ -101,13 +101,11 @@ def monthly_top_triples(items: DataFrame) -> DataFrame:
 
     The three smallest products of every basket make one triple of it; the
     largest count among these bounds the search for frequent ones."""
-    lines = items.where("l_partkey IS NOT NULL").select(
+    lines = items.where("l_orderkey IS NOT NULL AND l_partkey IS NOT NULL").select(
         F.coalesce(F.col("month_start").cast("string"), F.lit("")).alias("month"), "l_orderkey", "l_partkey")
     firsts = lines.groupBy("month", "l_orderkey").agg(F.array_sort(F.collect_set("l_partkey")).alias("parts")).where(
         "size(parts) >= 3").groupBy("month", F.slice("parts", 1, 3)).count()
-    found = frequent_triples(lines, firsts.groupBy("month").agg(F.max("count").alias("lb")), ["month"])
-    best = found.groupBy("month").agg(F.max("baskets").alias("baskets"))
-    return found.join(best, ["month", "baskets"]).select(
+    return commonest_triples(lines, firsts.groupBy("month").agg(F.max("count").alias("lb")), ["month"]).select(
         F.to_date(F.nullif("month", F.lit(""))).alias("month_start"), "part_a", "part_b", "part_c", "baskets")
 
 
