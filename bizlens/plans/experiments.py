@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from bizlens.functions import count_when, mean_money, norm_lower, pct, rnd, sum_money
 from bizlens.functions import sqltext as sq
 from bizlens.functions.stats import (chi2_2x2, chi2_p_1df, t_p_two_sided, welch_t)
+from bizlens.operators.basics import in_parts
 from bizlens.session import run_folder
 from bizlens.sources import SCHEMAS, read_table, table_path, write_table
 
@@ -41,8 +42,10 @@ REPORT_COLUMNS = [
 
 
 def exposures_once(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Exposures with exact repeated rows collapsed."""
-    return read_table(spark, data_dir, "exposures").distinct()
+    """Exposures with exact repeated rows collapsed.  They stay dealt by user
+    within each group that the rollup counts, so that it needs no second shuffle."""
+    e = read_table(spark, data_dir, "exposures")
+    return in_parts(e, e.count(), "experiment_id", "exposure_month", "variant", "channel", "user_id").distinct()
 
 
 def _nan_to_null(c):

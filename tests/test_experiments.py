@@ -10,7 +10,9 @@ import pytest
 from pyspark.sql import Row
 
 from bizlens.functions.stats import t_p_two_sided_value
+from bizlens.operators import basics
 from bizlens.plans import experiments as ex
+from bizlens.sources import SCHEMAS
 from tests.oracle import assert_same, duck
 
 
@@ -173,3 +175,13 @@ def test_adjusted_effect_is_finite_unless_cells_are_separated():
                   ((0, "a", 100, 30), (1, "a", 100, 20), (0, "b", 50, 0), (1, "b", 50, 0)),  # nor a channel
                   ((0, "a", 100, 30), (1, "b", 100, 20))):                                   # arms never meet
         assert fit(*cells).isna().tolist() == [False, True, True, True]
+
+
+def test_exposures_are_dealt_by_their_number(spark, tmp_path, monkeypatch):
+    rows = [("u%d" % (i % 300), "E1", "banner", "control", "app", "2025-01", 1, i % 2, 1.0) for i in range(600)]
+    spark.createDataFrame(rows, SCHEMAS["exposures"]).write.parquet(f"{tmp_path}/exposures.parquet")
+    monkeypatch.setattr(basics, "ROWS_IN_A_PART", 10)
+    once = ex.exposures_once(spark, str(tmp_path))
+    assert once.rdd.getNumPartitions() == 60
+    assert once.count() == 300
+    assert ex.experiment_exposure_rollup(spark, str(tmp_path)).select("exposures", "users").collect() == [(300, 300)]
