@@ -120,11 +120,13 @@ def runner_stats(orders: DataFrame, runs: DataFrame) -> DataFrame:
     cust = orders.select("order_id", "customer_id").distinct()
     j = r.join(cust, "order_id")
     per_cust = j.groupBy("customer_id").agg(F.avg("distance_km").alias("customer_avg_km"))
+    # sums of doubles depend on their order in the last digits, which must not decide how a mean such as 10.525 is rounded
+    mean_km = rnd(rnd("customer_avg_km", 9), 2)
     ext = r.agg(F.min("duration_min").alias("shortest_min"), F.max("duration_min").alias("longest_min"))
     return (j.join(per_cust, "customer_id").crossJoin(ext).select(
         "runner_id", "order_id", "customer_id", "distance_km", "duration_min",
         rnd(F.try_divide(F.col("distance_km") * 60, F.col("duration_min")), 2).alias("speed_kmh"),
-        rnd("customer_avg_km", 2).alias("customer_avg_km"), "shortest_min", "longest_min"))
+        mean_km.alias("customer_avg_km"), "shortest_min", "longest_min"))
 
 
 def success_rate(runs: DataFrame) -> DataFrame:
