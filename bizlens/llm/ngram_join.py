@@ -38,6 +38,7 @@ SIGNATURES_IN_A_BUCKET = 2_000_000
 SIGNATURES_IN_A_ROW = 400_000
 SHINGLES_IN_A_BLOCK = 8_000  # of a small family; blocks grow with its square root
 SHINGLES_AT_ONCE = 4096
+LINKS_IN_A_PART = 100_000
 LINKING_ROUNDS = 2
 PARTNERS_IN_A_ROUND = 4
 
@@ -310,23 +311,26 @@ def components(links: DataFrame) -> DataFrame:
     Every node is tied to the smallest neighbour of its neighbours, by turns
     seen from the larger and the smaller end, until nothing changes.  Nodes
     with many links are only ever aggregated, never collected.
+
+    There are many small steps, and each task of a step leaves files behind.
+    So the links are held in only as many parts as their number needs.
     """
-    tied = settle(links.select(F.least("a", "b").alias("low"), F.greatest("a", "b").alias("high"))
-                  .where("low < high").distinct())
+    parts = links.count() // LINKS_IN_A_PART + 1
+    once = lambda table: table.where("low < high").coalesce(parts).distinct().coalesce(parts)
+    tied = settle(once(links.select(F.least("a", "b").alias("low"), F.greatest("a", "b").alias("high"))))
     state = None
     while True:
         both = tied.unionByName(tied.select(F.col("high").alias("low"), F.col("low").alias("high")))
         least = both.groupBy("low").agg(F.least("low", F.min("high")).alias("root"))
-        up = both.join(least, "low").where("high > low").select(F.col("root").alias("low"), "high").distinct()
+        up = once(both.join(least, "low").where("high > low").select(F.col("root").alias("low"), "high"))
         least = up.groupBy("high").agg(F.min("low").alias("root"))
         down = up.join(least, "high").select(F.explode(F.array(F.struct("root", F.col("low").alias("node")),
                                                                F.struct("root", F.col("high").alias("node")))).alias("t"))
-        tied = settle(down.select(F.col("t.root").alias("low"), F.col("t.node").alias("high"))
-                      .where("low < high").distinct())
+        tied = settle(once(down.select(F.col("t.root").alias("low"), F.col("t.node").alias("high"))))
         now = tied.agg(F.count("*"), F.bit_xor(F.xxhash64("low", "high"))).first()
         if now == state:
             return tied.select(F.col("high").alias("node"), F.col("low").alias("component")).unionByName(
-                tied.select(F.col("low").alias("node"), F.col("low").alias("component")).distinct())
+                tied.select(F.col("low").alias("node"), F.col("low").alias("component")).distinct().coalesce(parts))
         state = now
 
 

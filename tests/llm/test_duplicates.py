@@ -7,6 +7,7 @@ import re
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from bizlens.llm import exact_dedup, ngram_join
 
@@ -91,6 +92,18 @@ def test_near_groups_equal_all_pairs(spark):
     assert ngram_join.similar_groups(docs.limit(0)).count() == 0
 
 
+def test_few_links_are_held_in_few_parts(spark):
+    links = spark.range(20).select(F.col("id").alias("a"), (F.col("id") + 2).alias("b")).repartition(6)
+    setting = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(setting, "false")
+    try:
+        found = ngram_join.components(links)
+        assert found.rdd.getNumPartitions() <= 2
+        assert sorted(map(tuple, found.collect())) == [(n, n % 2) for n in range(22)]
+    finally:
+        spark.conf.unset(setting)
+
+
 def test_near_copies_with_shared_or_missing_ids(spark):
     draw = random.Random(6)
     text = lambda: " ".join("w%d" % draw.randrange(10**6) for _ in range(40))
