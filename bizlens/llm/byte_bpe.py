@@ -5,6 +5,9 @@ of its encoding.  Storing that token for each prefix gives the encoding of
 the whole by walking back from the end, lets bytes be appended without
 encoding anything again, and after an edit only the prefixes from the edit
 on are computed anew.  Results equal those of merging by rank.
+
+The words of many texts are encoded together, all prefixes of one length at
+a time.
 """
 
 from __future__ import annotations
@@ -12,6 +15,8 @@ from __future__ import annotations
 import base64
 import os
 import re
+from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +31,10 @@ from bizlens.sources.tables import read_table
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 WORDS_REMEMBERED = 200_000  # of late, and as many from before
-NEIGHBOURS_REMEMBERED = 1_000_000
+TEXT_AT_ONCE = 1 << 20  # characters of the texts that are encoded together
+WORDS_AT_ONCE = 200_000
+LONG_PIECE = 48  # bytes; few pieces are longer, and those are encoded one by one
+NEIGHBOURS_REMEMBERED = 100_000
 _CUTS = re.compile(r" (?=\w)").split
 _NEVER = 1 << 60
 
@@ -38,11 +46,23 @@ class Vocabulary:
         self.ranks = ranks
         self.tokens = {rank: token for token, rank in ranks.items()}
         self._halves: dict[bytes, tuple[bytes, bytes] | None] = {}
-        self._edges: dict[tuple[bytes, bool], list[tuple[bytes, int]]] = {}
         self.neighbours: dict[int, bool] = {}  # by left rank * 2^32 + right rank
+        self.answered, self.answers = np.full(1 << 21, -1, np.int64), np.zeros(1 << 21, bool)
         # rank of every token that merging can make; -1 for other ends of tokens
         self.endings = dict.fromkeys((token[i:] for token in ranks for i in range(len(token))), -1)
         self.endings |= {t: r for t, r in ranks.items() if len(t) == 1 or self.halves(t)}
+        # the same ends of tokens as numbers: each with the byte before it leads to a longer one
+        number = {end: i for i, end in enumerate(sorted(self.endings, key=len), 1)} | {b"": 0}
+        steps = np.array([(number[end[1:]] << 8 | end[0], number[end], rank) for end, rank in self.endings.items()], np.int64)
+        self.steps = steps[np.argsort(steps[:, 0])].T.copy()
+        # by left rank * 2^32 + right rank, what two tokens merge to; by rank, the two that a token is made of, or -1
+        merges = sorted((a << 32 | b, rank) for token, rank in ranks.items() for i in range(1, len(token))
+                        if (a := ranks.get(token[:i])) is not None and (b := ranks.get(token[i:])) is not None)
+        self.merges = np.array([(-1, _NEVER), *merges], np.int64).T.copy()
+        self.made_of = np.full((2, max(ranks.values()) + 1), -1, np.int64)
+        for token, rank in ranks.items():
+            if len(token) > 1 and self.halves(token):
+                self.made_of[:, rank] = [ranks[half] for half in self.halves(token)]
         # all tokens in one array, with each token's start and size by rank
         size = np.zeros(max(ranks.values()) + 1, np.int64)
         size[list(self.tokens)] = list(map(len, self.tokens.values()))
@@ -68,33 +88,54 @@ class Vocabulary:
             self._halves[token] = tuple(parts) if len(parts) == 2 else None
         return self._halves[token]
 
-    def _edge(self, token: bytes, right: bool) -> list[tuple[bytes, int]]:
-        """The tokens that stand at one edge of ``token`` while it is merged,
-        each with the rank of the merge that absorbs it."""
-        if (token, right) not in self._edges:
-            edge, inner, absorbed = [], token, _NEVER
-            while True:
-                edge.append((inner, absorbed))
-                halves = self.halves(inner)
-                if halves is None:
-                    break
-                inner, absorbed = halves[right], self.ranks[inner]
-            self._edges[token, right] = edge
-        return self._edges[token, right]
-
     def may_follow(self, left: int, right: int) -> bool:
-        """Whether merging by rank leaves the border between two tokens: no
-        merge across it comes before both sides have moved on.  Of merges of
-        one rank the leftmost comes first.  Answers stay in ``neighbours``."""
+        """Whether two tokens may stand side by side.  Answers stay in
+        ``neighbours``."""
         if len(self.neighbours) > NEIGHBOURS_REMEMBERED:
             self.neighbours.clear()
-        answer = self.neighbours[left << 32 | right] = not any(
-            rank < left_gone and rank <= right_gone
-            for a, left_gone in self._edge(self.tokens[left], True)
-            for b, right_gone in self._edge(self.tokens[right], False)
-            if (rank := self.ranks.get(a + b, _NEVER)) != _NEVER)
+        answer = self.neighbours[left << 32 | right] = bool(self._keep_border(np.array([left]), np.array([right]))[0])
         return answer
 
+    def may_follow_each(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """``may_follow`` for each pair of ranks.  An answer is kept until
+        another pair takes its place."""
+        pairs = left << 32 | right
+        place = (pairs.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(43)).astype(np.int64)
+        answers = self.answers[place]
+        new = np.flatnonzero(self.answered[place] != pairs)
+        if len(new):
+            answers[new] = self._keep_border(left[new], right[new])
+            # two pairs may want one place: the key decides whose answer it holds
+            self.answered[place[new]] = pairs[new]
+            own = new[self.answered[place[new]] == pairs[new]]
+            self.answers[place[own]] = answers[own]
+        return answers
+
+
+    def _keep_border(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """Whether merging by rank leaves the border between two tokens: no
+        merge across it comes before both sides have moved on.  Of merges of
+        one rank the leftmost comes first.
+
+        At the border stand in turn the parts that each token is made of;
+        a part is gone with the merge that absorbs it."""
+        keys, ranks = self.merges
+        stays = np.ones(len(left), bool)
+        rows, a, a_gone = np.arange(len(left)), left, np.full(len(left), _NEVER)
+        while len(rows):
+            some, b, b_gone = np.arange(len(rows)), right[rows], np.full(len(rows), _NEVER)
+            while len(some):
+                pair = a[some] << 32 | b
+                place = np.searchsorted(keys, pair, "right") - 1
+                rank = np.where(keys[place] == pair, ranks[place], _NEVER)
+                stays[rows[some[(rank < a_gone[some]) & (rank <= b_gone)]]] = False
+                part = self.made_of[0, b]
+                some, b, b_gone = some[part >= 0], part[part >= 0], b[part >= 0]
+            part = self.made_of[1, a]
+            more = (part >= 0) & stays[rows]
+            rows, a, a_gone = rows[more], part[more], a[more]
+        return stays
+
 
 class PrefixEncoding:
     """The encoding of a growing or edited piece of bytes.
@@ -144,6 +185,51 @@ class PrefixEncoding:
         return out[::-1]
 
 
+def encode_pieces(vocabulary: Vocabulary, pieces: list[bytes]) -> list[bytes]:
+    """Packed ids of each piece, none of which is empty.  Equal to
+    ``PrefixEncoding``, with the same prefix of all pieces at a time."""
+    sizes = np.fromiter(map(len, pieces), np.int64, len(pieces))
+    order = np.argsort(-sizes, kind="stable")
+    sizes = sizes[order]
+    width = int(sizes[0]) if len(sizes) else 0
+    data = np.zeros((len(pieces), width), np.int64)
+    data[np.arange(width) < sizes[:, None]] = np.frombuffer(b"".join([pieces[i] for i in order]), np.uint8)
+    data = data.T.copy()
+    last = np.zeros((width, len(pieces)), np.int64)
+    keys, numbers, ranks = vocabulary.steps
+    for end in range(width):
+        open_ = np.arange(np.searchsorted(-sizes, -end))  # pieces that reach beyond ``end``
+        ending = np.zeros(len(open_), np.int64)
+        for begin in range(end, -1, -1):
+            step = ending << 8 | data[begin, open_]
+            place = np.minimum(np.searchsorted(keys, step), len(keys) - 1)
+            if (keys[place] != step).any():
+                break
+            ending, rank = numbers[place], ranks[place]
+            fits = rank >= 0
+            if begin:
+                fits[fits] = vocabulary.may_follow_each(last[begin - 1, open_[fits]], rank[fits])
+            last[end, open_[fits]] = rank[fits]
+            open_, ending = open_[~fits], ending[~fits]
+            if not len(open_):
+                break
+        if len(open_):
+            raise ValueError(f"the vocabulary can't encode byte {data[end, open_[0]]}")
+    ids = np.zeros((len(pieces), width), np.int32)  # filled from the right
+    rest, open_, column = sizes.copy(), np.arange(len(pieces)), width
+    while len(open_):
+        column -= 1
+        rank = last[rest[open_] - 1, open_]
+        ids[open_, column] = rank
+        rest[open_] -= vocabulary.flat[2][rank]
+        sizes[open_] = width - column
+        open_ = open_[rest[open_] > 0]
+    packed, out = ids.tobytes(), [b""] * len(pieces)
+    for row, (i, count) in enumerate(zip(order.tolist(), sizes.tolist()), 1):
+        out[i] = packed[4 * (row * width - count):4 * row * width]
+    return out
+
+
 class Encoder:
     """Encodes and decodes whole texts; remembers words that return often.
 
@@ -155,48 +241,54 @@ class Encoder:
         self.vocabulary, self.split = vocabulary, regex.compile(pattern).findall
         self._known: dict[str, bytes] = {}  # packed ids of what follows a space, the space included
         self._known_before: dict[str, bytes] = {}
-        self._other: dict[str, bytes] = {}  # of pieces without a space
-
-    def _piece(self, piece: str) -> bytes:
-        """Packed ids of one piece."""
-        spaced = piece[0] == " "
-        name = piece[1:] if spaced else piece
-        packed = (self._known.get(name) or self._known_before.get(name)) if spaced else self._other.get(name)
-        if packed is None:
-            packed = np.array(PrefixEncoding(self.vocabulary, piece.encode()).ids(), np.int32).tobytes()
-        self._remember(name, packed, spaced)
-        return packed
 
-    def _remember(self, text: str, packed: bytes, spaced: bool) -> None:
-        """Keep the ids of a short text, within a fixed number of texts.  Words
-        that return in time are never forgotten."""
-        if len(text) > 64:
-            return
-        if spaced:
-            if len(self._known) >= WORDS_REMEMBERED:
-                self._known, self._known_before = {}, self._known
-            self._known[text] = packed
-        else:
-            if len(self._other) >= WORDS_REMEMBERED:
-                self._other = {}
-            self._other[text] = packed
-
-    def _word(self, word: str) -> bytes:
-        """Packed ids of a stretch that begins with a space, given without it."""
-        packed = self._known_before.get(word)
-        if packed is None:
-            pieces = self.split(" " + word)
-            packed = b"".join(map(self._piece, pieces))
-            if len(pieces) == 1:
-                return packed
-        self._remember(word, packed, True)
+    def _stretches(self, stretches: list[str], cut: list[str]) -> list[bytes]:
+        """Packed ids of stretches of text, whose pieces are ``cut``."""
+        pieces = list(set(cut))
+        data = [piece.encode() for piece in pieces]
+        short = [i for i, d in enumerate(data) if len(d) <= LONG_PIECE]
+        ids = dict(zip([pieces[i] for i in short], encode_pieces(self.vocabulary, [data[i] for i in short])))
+        for piece, d in zip(pieces, data):
+            if len(d) > LONG_PIECE:
+                ids[piece] = np.array(PrefixEncoding(self.vocabulary, d).ids(), np.int32).tobytes()
+        packed = [ids[piece] for piece in cut]
+        ends = [np.cumsum([0, *map(len, x)]) for x in (stretches, cut, packed)]
+        ends = ends[2][np.searchsorted(ends[1], ends[0])].tolist()
+        joined = b"".join(packed)
+        return [joined[begin:end] for begin, end in zip(ends, ends[1:])]
+
+    def _words(self, words: list[str]) -> list[bytes]:
+        """Packed ids of stretches that begin with a space, given without it.
+        Short ones are kept, within a fixed number; those that return in time
+        are never forgotten."""
+        if len(self._known) >= WORDS_REMEMBERED:
+            self._known, self._known_before = {}, self._known
+        known, before = self._known, self._known_before
+        packed = list(map(known.get, words))
+        missing = [i for i, ids in enumerate(packed) if ids is None]
+        returned = {word: before.get(word) for word in {words[i] for i in missing}}
+        new = [word for word, ids in returned.items() if ids is None]
+        spaced = [" " + word for word in new]
+        returned |= zip(new, self._stretches(spaced, self.split("".join(spaced))))
+        for i in missing:
+            packed[i] = returned[words[i]]
+        known |= {word: ids for word, ids in returned.items() if len(word) <= 64}
         return packed
 
-    def packed(self, text: str) -> bytes:
-        """Token ids of ``text`` as 32-bit integers."""
-        first, *rest = _CUTS(text)
-        known = self._known.get
-        return b"".join([*map(self._piece, self.split(first)), *[known(w) or self._word(w) for w in rest]])
+    def packed(self, texts: list[str]) -> list[bytes]:
+        """Token ids of each text as 32-bit integers."""
+        cut = list(map(_CUTS, texts))
+        words, packed = [], []
+        for stretches in cut:
+            words += stretches[1:]
+        for begin in range(0, len(words), WORDS_AT_ONCE):
+            packed += self._words(words[begin:begin + WORDS_AT_ONCE])
+        first = [stretches[0] for stretches in cut]
+        out, end = [], 0
+        for ids, stretches in zip(self._stretches(first, list(chain.from_iterable(map(self.split, first)))), cut):
+            begin, end = end, end + len(stretches) - 1
+            out.append(ids + b"".join(packed[begin:end]))
+        return out
 
     def decode(self, ids: np.ndarray) -> bytes:
         """Bytes that ``ids`` stand for."""
@@ -207,6 +299,18 @@ class Encoder:
         return bytes_of[place].tobytes()
 
 
+def _by_size(column: pa.Array) -> Iterator[list[str]]:
+    """The texts of a column, as many at a time as have about TEXT_AT_ONCE characters."""
+    some, size = [], 0
+    for text in column:
+        some.append(text.as_py() or "")
+        size += len(some[-1])
+        if size >= TEXT_AT_ONCE:
+            yield some
+            some, size = [], 0
+    yield some
+
+
 @kept_for_stage
 def _encoder(lines: bytes, pattern: str) -> Encoder:
     return Encoder(Vocabulary.read(lines), pattern)
@@ -229,9 +333,10 @@ class Tokenizer:
         def encode(column: pa.Array) -> pa.Array:
             encoder = _encoder(lines.value, pattern)
             ids, ends = bytearray(), [0]
-            for text in column:
-                ids += encoder.packed(text.as_py() or "")
-                ends.append(len(ids) // 4)
+            for some in _by_size(column):
+                for packed in encoder.packed(some):
+                    ids += packed
+                    ends.append(len(ids) // 4)
             return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(ids, np.int32)))
 
         return encode(text)
@@ -246,7 +351,9 @@ class Tokenizer:
             ids = (t.values.to_numpy() if t.is_valid else np.empty(0, np.int32) for t in column)
             return pa.array(map(encoder.decode, ids), pa.binary())
 
-        return decode(ids)
+        # Spark hands the input of a UDF that is itself one from function to function, so ids that were just
+        # encoded would be encoded again for their bytes; an expression in between prevents that
+        return decode(F.coalesce(ids, F.array().cast("array<int>")))
 
 
 def default_tokenizer(spark: SparkSession) -> Tokenizer:

@@ -4,6 +4,8 @@ import hashlib
 import os
 import random
 
+import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
@@ -30,6 +32,23 @@ def test_encoding_equals_merging_by_rank(spark, vocabulary):
         assert bytes(row.back) == text.encode()
 
 
+def test_decoding_does_not_encode_again(spark):
+    calls = spark.sparkContext.accumulator(0)
+
+    class Counted(byte_bpe.Tokenizer):
+        def encode(self, text):
+            @F.arrow_udf("array<int>")
+            def encode(column):
+                calls.add(len(column))
+                return pa.array([[1]] * len(column), pa.list_(pa.int32()))
+            return encode(text)
+
+    tokenizer = Counted(spark, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+    docs = spark.createDataFrame([(i, "text") for i in range(5)], "doc_id long, text string")
+    assert len(byte_bpe.token_report(docs, tokenizer).collect()) == 5
+    assert calls.value == 5
+
+
 def test_appends_and_edits_equal_a_fresh_encoding(vocabulary):
     grown = byte_bpe.PrefixEncoding(vocabulary, b"the qu")
     grown.append(b"ick foxes")
@@ -38,6 +57,17 @@ def test_appends_and_edits_equal_a_fresh_encoding(vocabulary):
     assert grown.ids() == byte_bpe.PrefixEncoding(vocabulary, b"the slow foxes").ids()
 
 
+def test_pieces_encoded_together_equal_single_ones(vocabulary):
+    draw = random.Random(3)
+    pieces = ["".join(draw.choices("aehinrst é1漢🙂", k=draw.randint(1, 20))).encode() for _ in range(400)]
+    together = byte_bpe.encode_pieces(vocabulary, pieces)
+    assert [np.frombuffer(ids, np.int32).tolist() for ids in together] == [
+        byte_bpe.PrefixEncoding(vocabulary, piece).ids() for piece in pieces]
+    assert byte_bpe.encode_pieces(vocabulary, []) == []
+    with pytest.raises(ValueError):
+        byte_bpe.encode_pieces(byte_bpe.Vocabulary({b"a": 0, b"b": 1, b"ab": 2}), [b"ab", b"abc"])
+
+
 def test_misspelled_stems_match():
     lexicon = toxicity.Lexicon({"idiot": 1.0, "scum": 1.0})
     assert lexicon.match("idiots") == ("idiot", 0)
