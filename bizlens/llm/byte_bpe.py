@@ -24,7 +24,7 @@ import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bizlens.llm.texts import kept_for_stage, whole
+from bizlens.llm.texts import kept_for_stage, limit_batches, whole
 from bizlens.sources.tables import read_table
 
 # how the vocabulary's authors split text into pieces before encoding
@@ -39,6 +39,13 @@ _CUTS = re.compile(r" (?=\w)").split
 _NEVER = 1 << 60
 
 
+def read_ranks(lines: bytes) -> dict[bytes, int]:
+    """Tokens and their ranks from a rank file: a base64 token and its rank
+    on each line."""
+    pairs = (line.split() for line in lines.splitlines() if line.strip())
+    return {base64.b64decode(token): int(rank) for token, rank in pairs}
+
+
 class Vocabulary:
     """Ranked byte tokens and the question whether two may stand side by side."""
 
@@ -63,17 +70,13 @@ class Vocabulary:
         for token, rank in ranks.items():
             if len(token) > 1 and self.halves(token):
                 self.made_of[:, rank] = [ranks[half] for half in self.halves(token)]
-        # all tokens in one array, with each token's start and size by rank
-        size = np.zeros(max(ranks.values()) + 1, np.int64)
-        size[list(self.tokens)] = list(map(len, self.tokens.values()))
-        joined = b"".join(token for _, token in sorted(self.tokens.items()))
-        self.flat = np.frombuffer(joined, np.uint8), np.cumsum(size) - size, size
+        self.size = np.zeros(max(ranks.values()) + 1, np.int64)  # of each token, by rank
+        self.size[list(self.tokens)] = list(map(len, self.tokens.values()))
 
     @classmethod
     def read(cls, lines: bytes) -> Vocabulary:
-        """From a rank file: a base64 token and its rank on each line."""
-        pairs = (line.split() for line in lines.splitlines() if line.strip())
-        return cls({base64.b64decode(token): int(rank) for token, rank in pairs})
+        """From a rank file."""
+        return cls(read_ranks(lines))
 
     def halves(self, token: bytes) -> tuple[bytes, bytes] | None:
         """The two tokens whose merge makes ``token``; None for a single byte
@@ -192,10 +195,10 @@ def encode_pieces(vocabulary: Vocabulary, pieces: list[bytes]) -> list[bytes]:
     order = np.argsort(-sizes, kind="stable")
     sizes = sizes[order]
     width = int(sizes[0]) if len(sizes) else 0
-    data = np.zeros((len(pieces), width), np.int64)
+    data = np.zeros((len(pieces), width), np.uint8)
     data[np.arange(width) < sizes[:, None]] = np.frombuffer(b"".join([pieces[i] for i in order]), np.uint8)
     data = data.T.copy()
-    last = np.zeros((width, len(pieces)), np.int64)
+    last = np.zeros((width, len(pieces)), np.int32)
     keys, numbers, ranks = vocabulary.steps
     for end in range(width):
         open_ = np.arange(np.searchsorted(-sizes, -end))  # pieces that reach beyond ``end``
@@ -208,7 +211,7 @@ def encode_pieces(vocabulary: Vocabulary, pieces: list[bytes]) -> list[bytes]:
             ending, rank = numbers[place], ranks[place]
             fits = rank >= 0
             if begin:
-                fits[fits] = vocabulary.may_follow_each(last[begin - 1, open_[fits]], rank[fits])
+                fits[fits] = vocabulary.may_follow_each(last[begin - 1, open_[fits]].astype(np.int64), rank[fits])
             last[end, open_[fits]] = rank[fits]
             open_, ending = open_[~fits], ending[~fits]
             if not len(open_):
@@ -221,7 +224,7 @@ def encode_pieces(vocabulary: Vocabulary, pieces: list[bytes]) -> list[bytes]:
         column -= 1
         rank = last[rest[open_] - 1, open_]
         ids[open_, column] = rank
-        rest[open_] -= vocabulary.flat[2][rank]
+        rest[open_] -= vocabulary.size[rank]
         sizes[open_] = width - column
         open_ = open_[rest[open_] > 0]
     packed, out = ids.tobytes(), [b""] * len(pieces)
@@ -231,7 +234,7 @@ def encode_pieces(vocabulary: Vocabulary, pieces: list[bytes]) -> list[bytes]:
 
 
 class Encoder:
-    """Encodes and decodes whole texts; remembers words that return often.
+    """Encodes whole texts; remembers words that return often.
 
     ``pattern`` must begin a new piece at every space before a word
     character, as the usual patterns do: texts are first cut there.
@@ -290,13 +293,24 @@ class Encoder:
             out.append(ids + b"".join(packed[begin:end]))
         return out
 
+
+class Decoder:
+    """Turns token ids back into bytes.  Needs the tokens only, none of the
+    tables of a ``Vocabulary``."""
+
+    def __init__(self, ranks: dict[bytes, int]) -> None:
+        tokens = sorted(ranks, key=ranks.get)
+        self.size = np.zeros(max(ranks.values()) + 1, np.int64)
+        self.size[sorted(ranks.values())] = list(map(len, tokens))
+        self.start = np.cumsum(self.size) - self.size
+        self.joined = np.frombuffer(b"".join(tokens), np.uint8)
+
     def decode(self, ids: np.ndarray) -> bytes:
         """Bytes that ``ids`` stand for."""
-        bytes_of, start, size = self.vocabulary.flat
-        sizes = size[ids]
+        sizes = self.size[ids]
         ends = np.cumsum(sizes)
-        place = np.arange(ends[-1] if len(ends) else 0) + np.repeat(start[ids] - ends + sizes, sizes)
-        return bytes_of[place].tobytes()
+        place = np.arange(ends[-1] if len(ends) else 0) + np.repeat(self.start[ids] - ends + sizes, sizes)
+        return self.joined[place].tobytes()
 
 
 def _by_size(column: pa.Array) -> Iterator[list[str]]:
@@ -316,6 +330,11 @@ def _encoder(lines: bytes, pattern: str) -> Encoder:
     return Encoder(Vocabulary.read(lines), pattern)
 
 
+@kept_for_stage
+def _decoder(lines: bytes) -> Decoder:
+    return Decoder(read_ranks(lines))
+
+
 class Tokenizer:
     """Column functions for one rank file.  The driver reads the file (about
     1 MB) and sends it to the executors."""
@@ -343,13 +362,13 @@ class Tokenizer:
 
     def decode(self, ids: Column) -> Column:
         """Bytes that the token ids stand for."""
-        lines, pattern = self.lines, self.pattern
+        lines = self.lines
 
         @F.arrow_udf("binary")
         def decode(column: pa.Array) -> pa.Array:
-            encoder = _encoder(lines.value, pattern)
+            decoder = _decoder(lines.value)
             ids = (t.values.to_numpy() if t.is_valid else np.empty(0, np.int32) for t in column)
-            return pa.array(map(encoder.decode, ids), pa.binary())
+            return pa.array(map(decoder.decode, ids), pa.binary())
 
         # Spark hands the input of a UDF that is itself one from function to function, so ids that were just
         # encoded would be encoded again for their bytes; an expression in between prevents that
@@ -381,4 +400,5 @@ def token_report(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
 
 def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """``token_report`` of all documents with the default tokenizer."""
+    limit_batches(spark)
     return token_report(read_table(spark, data_dir, "documents"), default_tokenizer(spark))

@@ -3,6 +3,7 @@
 import hashlib
 import os
 import random
+import tracemalloc
 
 import numpy as np
 import pyarrow as pa
@@ -68,6 +69,27 @@ def test_pieces_encoded_together_equal_single_ones(vocabulary):
         byte_bpe.encode_pieces(byte_bpe.Vocabulary({b"a": 0, b"b": 1, b"ab": 2}), [b"ab", b"abc"])
 
 
+def test_encoding_together_takes_memory_for_few_numbers_a_byte(vocabulary):
+    draw = random.Random(4)
+    pieces = ["".join(draw.choices("aehinrst", k=40)).encode() for _ in range(20_000)]
+    byte_bpe.encode_pieces(vocabulary, pieces[:100])
+    tracemalloc.start()
+    try:
+        byte_bpe.encode_pieces(vocabulary, pieces)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert peak < 20 * sum(map(len, pieces))
+
+
+def test_decoding_needs_the_tokens_only(spark, tmp_path):
+    # without single bytes there is no way to merge, so no encoding
+    (tmp_path / "ranks").write_bytes(b"YWI= 0\nY2Rl 3\n")  # ab, cde
+    ids = spark.createDataFrame([([3, 0, 3],), ([],), (None,)], "ids array<int>")
+    back = ids.select(byte_bpe.Tokenizer(spark, str(tmp_path / "ranks")).decode(F.col("ids")).alias("b")).collect()
+    assert [bytes(row.b) for row in back] == [b"cdeabcde", b"", b""]
+
+
 def test_misspelled_stems_match():
     lexicon = toxicity.Lexicon({"idiot": 1.0, "scum": 1.0})
     assert lexicon.match("idiots") == ("idiot", 0)
